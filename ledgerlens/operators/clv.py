@@ -217,7 +217,9 @@ def revenue_at_stake_flags(clv: DataFrame) -> DataFrame:
     return clv.select("customer_id", "segment", "m_score", "is_slipping_high_value", "revenue_at_stake")
 
 
-STAKE_ORDER = (F.desc("revenue_at_stake"), F.desc("historical_value"), F.asc("customer_id"))
+def stake_order() -> list[Column]:
+    """Stake descending, historical value descending, customer id ascending."""
+    return [F.desc("revenue_at_stake"), F.desc("historical_value"), F.asc("customer_id")]
 
 
 def targeting_list(clv: DataFrame) -> DataFrame:
@@ -232,7 +234,7 @@ def targeting_list(clv: DataFrame) -> DataFrame:
         "projected_12m_value",
         "transparent_clv_12m",
         "revenue_at_stake",
-    ).orderBy(*STAKE_ORDER)
+    ).orderBy(*stake_order())
 
 
 def rank_by_stake(clv: DataFrame) -> DataFrame:
