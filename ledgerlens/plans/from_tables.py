@@ -168,3 +168,111 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]
+
+
+def describe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profile
+
+    return profile.describe_customers(analytics(spark, tables_dir).customer_base)
+
+
+def rfm_total_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profile
+
+    return profile.rfm_total_distribution(analytics(spark, tables_dir).rfm_scores)
+
+
+def customer_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profile
+
+    return profile.customer_headline(analytics(spark, tables_dir).customer_base)
+
+
+def approx_customer_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profile
+
+    return profile.approx_quantiles(analytics(spark, tables_dir).customer_base)
+
+
+def _invoice_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/invoice_lines.parquet"
+
+
+def make_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    base = storage.job_dir(spark, "make_data_job", tables_dir)
+    source = read_invoice_lines(spark, tables_dir)
+    return jobs.make_data_job(spark, source, f"{base}/raw.parquet", f"{base}/clean.parquet")
+
+
+def raw_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    base = storage.job_dir(spark, "raw_log_ingest", tables_dir)
+    return jobs.raw_log_ingest(spark, [(None, read_invoice_lines(spark, tables_dir))], f"{base}/raw.parquet")
+
+
+def load_transactions_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.readers import load_transactions
+
+    return load_transactions(
+        spark, _invoice_path(tables_dir), fallback=f"{tables_dir.rstrip('/')}/invoice_lines_sample.csv"
+    )
+
+
+def sql_views_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+
+    return jobs.view_row_counts(spark, jobs.register_views(analytics(spark, tables_dir)))
+
+
+def targeting_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    root = storage.job_dir(spark, "targeting_list", tables_dir)
+    jobs.write_targeting_list(analytics(spark, tables_dir).targeting_list, root)
+    return jobs.read_targeting_list(spark, root)
+
+
+def dashboard_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    root = storage.job_dir(spark, "dashboard_exports", tables_dir)
+    return jobs.write_dashboard_exports(analytics(spark, tables_dir), root)
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+
+    return jobs.data_quality_report(analytics(spark, tables_dir))["clean_checks"]
+
+
+def customer_base_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+
+    return jobs.customer_base_report(analytics(spark, tables_dir))["customer_headline"]
+
+
+def clv_targeting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    root = storage.job_dir(spark, "clv_targeting_report", tables_dir)
+    return jobs.clv_targeting_report(analytics(spark, tables_dir), root)["targeting_list"]
+
+
+def read_csv_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.readers import parse_text_log, read_table
+
+    return parse_text_log(read_table(spark, tables_dir, "invoice_feed"))
+
+
+def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.combine_sources(
+        [(None, read_invoice_lines(spark, tables_dir)), ("Feed", read_csv_log(spark, tables_dir))]
+    )

@@ -427,6 +427,58 @@ FROM clv_summary c, clean_kpis k"""
 )
 
 
+def _describe(source: str, columns: list[tuple[str, str]], with_std: set[str]) -> str:
+    parts = []
+    for name, expr in columns:
+        mean = f"(SELECT {_double(f'SUM({_exact(expr)})')} / COUNT({expr}) FROM {source})"
+        sq = f"CAST(CAST(({expr} - {mean}) * ({expr} - {mean}) AS VARCHAR) AS DECIMAL(38,12))"
+        std = (
+            f"CASE WHEN COUNT({expr}) >= 2 THEN SQRT({_double(f'SUM({sq})')} / (COUNT({expr}) - 1)) END"
+            if name in with_std
+            else "CAST(NULL AS DOUBLE)"
+        )
+        parts.append(
+            f"""SELECT '{name}' AS column_name, CAST(COUNT({expr}) AS BIGINT) AS n,
+       {_double(f"SUM({_exact(f'CAST({expr} AS DOUBLE)')})")} / COUNT({expr}) AS mean,
+       {std} AS std, CAST(MIN({expr}) AS DOUBLE) AS min,
+       CAST(QUANTILE_CONT({expr}, 0.25) AS DOUBLE) AS p25, CAST(QUANTILE_CONT({expr}, 0.5) AS DOUBLE) AS p50,
+       CAST(QUANTILE_CONT({expr}, 0.75) AS DOUBLE) AS p75, CAST(MAX({expr}) AS DOUBLE) AS max
+FROM {source}"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _epoch(c: str) -> str:
+    return f"CAST(epoch({c}) AS DOUBLE)"
+
+
+DESCRIBE_CUSTOMERS_SQL = _with(*_BASE_CHAIN) + "\n" + _describe(
+    "base",
+    [
+        ("n_orders", "CAST(n_orders AS DOUBLE)"),
+        ("n_line_items", "CAST(n_line_items AS DOUBLE)"),
+        ("total_revenue", "total_revenue"),
+        ("tenure_days", "CAST(tenure_days AS DOUBLE)"),
+        ("days_since_last_order", "CAST(days_since_last_order AS DOUBLE)"),
+        ("first_order_date", _epoch("first_order_date")),
+        ("last_order_date", _epoch("last_order_date")),
+    ],
+    {"n_orders", "n_line_items", "total_revenue", "tenure_days", "days_since_last_order"},
+)
+RFM_TOTAL_DISTRIBUTION_SQL = _with(*_BASE_CHAIN, SCORES, SCORES_T) + "\n" + _describe(
+    "scores_t", [("rfm_total", "CAST(rfm_total AS DOUBLE)")], {"rfm_total"}
+)
+CUSTOMER_HEADLINE_SQL = (
+    _with(*_BASE_CHAIN)
+    + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS n_customers,
+       {_double(f"SUM({_exact('total_revenue')})")} AS total_revenue,
+       CAST(QUANTILE_CONT(total_revenue, 0.5) AS DOUBLE) AS median_revenue,
+       CAST(QUANTILE_CONT(n_orders, 0.5) AS DOUBLE) AS median_orders
+FROM base"""
+)
+
+
 def by_relation() -> dict[str, str]:
     """Relation name -> reference SQL."""
     out = {}
