@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, as full-match regular expressions.
-QUANTITY_PATTERN = r"^-?[0-9]+(\.0)?$"  # 12, -3, 12.0
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"  # 2.95 (no comma, no currency sign)
-CUSTOMER_ID_PATTERN = r"^[0-9]+(\.0)?$"  # 20417.0 or 20417
-ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+# Accepted shapes, as regular expressions anchored at both ends (\z: end of text).
+QUANTITY_PATTERN = r"^-?[0-9]+(\.0)?\z"  # 12, -3, 12.0
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"  # 2.95 (no comma, no currency sign)
+CUSTOMER_ID_PATTERN = r"^[0-9]+(\.0)?\z"  # 20417.0 or 20417
+ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def clean_text(col: Column) -> Column:

@@ -80,11 +80,11 @@ def flag_transactions(raw: DataFrame, rules: R.CleaningRules = R.CleaningRules()
     )
 
 
-def transactions_clean(flagged: DataFrame) -> DataFrame:
+def transactions_clean(flagged: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
     """Lines whose four flags are all false, renamed, with line revenue.
 
     A NULL flag drops the line.  The customer id becomes a whole number
-    (rounded, not truncated).
+    (rounded, not truncated).  ``lead`` names extra columns to keep in front.
     """
     keep = (
         ~F.col("is_cancelled")
@@ -93,6 +93,7 @@ def transactions_clean(flagged: DataFrame) -> DataFrame:
         & ~F.col("is_non_positive")
     )
     return flagged.where(keep).select(
+        *lead,
         "invoice",
         "stock_code",
         "description",

@@ -276,3 +276,58 @@ def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.combine_sources(
         [(None, read_invoice_lines(spark, tables_dir)), ("Feed", read_csv_log(spark, tables_dir))]
     )
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.readers import read_table
+
+    return read_table(spark, tables_dir, "invoice_feed")
+
+
+def feed_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import feed
+
+    return feed.feed_typed_read(_feed(spark, tables_dir))
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import feed
+
+    return feed.feed_quarantine(_feed(spark, tables_dir))
+
+
+def feed_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import feed
+
+    return feed.merge_deliveries(read_invoice_lines(spark, tables_dir), _feed(spark, tables_dir))
+
+
+def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import feed
+
+    return feed.delivery_audit(_feed(spark, tables_dir), read_invoice_lines(spark, tables_dir))
+
+
+def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import storage
+
+    merged = feed_invoice_upsert(spark, tables_dir).drop("batch_no")
+    refreshed = CustomerAnalytics(merged)
+    jobs.write_targeting_list(refreshed.targeting_list, storage.job_dir(spark, "monthly_refresh", tables_dir))
+    return refreshed.targeting_list
+
+
+def feed_customer_base_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import customers
+
+    merged = feed_invoice_upsert(spark, tables_dir).drop("batch_no")
+    totals = customers.customer_totals(cleaning.clean_log(merged))
+    return customers.with_recency(totals).drop("days_since_last_order")
+
+
+def reactivated_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import feed
+
+    a = analytics(spark, tables_dir)
+    return feed.reactivated_targets(a.targeting_list, a.snapshot, feed.feed_clean_rows(_feed(spark, tables_dir)))

@@ -479,6 +479,180 @@ FROM base"""
 )
 
 
+def _clean_text(c: str) -> str:
+    return f"NULLIF(trim({c}), '')"
+
+
+def _parse_quantity(c: str) -> str:
+    t = _clean_text(c)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.0)?') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^(-?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+def _parse_price(c: str) -> str:
+    t = _clean_text(c)
+    return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _parse_customer(c: str) -> str:
+    t = _clean_text(c)
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]+(\\.0)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _parse_date(c: str) -> str:
+    t = _clean_text(c)
+    day_first = f"regexp_replace({t}, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ([0-9]{{2}}):([0-9]{{2}})$', '\\3-\\2-\\1 \\4:\\5:00')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN TRY_CAST({t} AS TIMESTAMP) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN TRY_CAST({day_first} AS TIMESTAMP) END"
+    )
+
+
+def _bad(c: str, parsed: str) -> str:
+    return f"({_clean_text(c)} IS NOT NULL AND ({parsed}) IS NULL)"
+
+
+FEED_STATUS = (
+    "feed_status",
+    f"""SELECT batch_no, invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       CASE WHEN {_bad('invoice_date', _parse_date('invoice_date'))} THEN 'bad_invoice_date'
+            WHEN {_bad('quantity', _parse_quantity('quantity'))} THEN 'bad_quantity'
+            WHEN {_bad('price', _parse_price('price'))} THEN 'bad_price'
+            WHEN {_bad('customer_id', _parse_customer('customer_id'))} THEN 'bad_customer_id' END AS reason
+FROM invoice_feed""",
+)
+FEED_PARSED = (
+    "feed_parsed",
+    f"""SELECT batch_no, invoice, stock_code, description, {_parse_quantity('quantity')} AS quantity,
+       {_parse_date('invoice_date')} AS invoice_date, {_parse_price('price')} AS price,
+       {_parse_customer('customer_id')} AS customer_id, country, reason
+FROM feed_status""",
+)
+FEED_TYPED = ("feed_typed", "SELECT * EXCLUDE (reason) FROM feed_parsed WHERE reason IS NULL")
+HISTORY = (
+    "history",
+    """SELECT invoice, stock_code, description, quantity, invoice_date, price,
+       CASE WHEN isnan(customer_id) THEN NULL ELSE customer_id END AS customer_id, country
+FROM invoice_lines""",
+)
+LATEST = ("latest", "SELECT invoice, MAX(batch_no) AS latest FROM invoice_feed GROUP BY invoice")
+MERGED = (
+    "merged",
+    """SELECT CAST(0 AS BIGINT) AS batch_no, h.* FROM history h
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.invoice = h.invoice)
+UNION ALL
+SELECT t.* FROM feed_typed t JOIN latest l ON t.invoice = l.invoice AND t.batch_no = l.latest""",
+)
+_MERGED_CHAIN = (FEED_STATUS, FEED_PARSED, FEED_TYPED, HISTORY, LATEST, MERGED)
+_MERGED_AS_RAW = ("raw", "SELECT * EXCLUDE (batch_no) FROM merged")
+FEED_CLEAN = (
+    "feed_clean",
+    f"""SELECT batch_no, invoice, stock_code, description, quantity, invoice_date, price AS unit_price,
+       CAST(ROUND_EVEN(customer_id, 0) AS BIGINT) AS customer_id, country, quantity * price AS revenue
+FROM feed_typed
+WHERE NOT starts_with(invoice, 'C')
+  AND NOT (stock_code IN ({NON_PRODUCT_LIST}) OR starts_with(stock_code, 'gift_') OR ends_with(stock_code, 'FEE'))
+  AND customer_id IS NOT NULL AND NOT (quantity <= 0 OR price <= 0)""",
+)
+
+READ_CSV_LOG_SQL = (
+    _with(FEED_STATUS, FEED_PARSED)
+    + "\nSELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country FROM feed_parsed"
+)
+COMBINE_SOURCES_SQL = (
+    _with(RAW, FEED_STATUS, FEED_PARSED)
+    + """
+SELECT * FROM raw
+UNION ALL
+SELECT 'Feed', invoice, stock_code, description, quantity, invoice_date, price, customer_id, country FROM feed_parsed"""
+)
+FEED_TYPED_READ_SQL = _with(FEED_STATUS, FEED_PARSED, FEED_TYPED) + "\nSELECT * FROM feed_typed"
+FEED_QUARANTINE_SQL = _with(FEED_STATUS) + "\nSELECT * FROM feed_status WHERE reason IS NOT NULL"
+FEED_INVOICE_UPSERT_SQL = _with(*_MERGED_CHAIN) + "\nSELECT * FROM merged"
+FEED_DELIVERY_AUDIT_SQL = (
+    _with(FEED_STATUS)
+    + """,
+inv AS (SELECT DISTINCT batch_no, invoice FROM invoice_feed),
+firsts AS (SELECT invoice, MIN(batch_no) AS first_batch FROM inv GROUP BY invoice),
+known AS (SELECT DISTINCT invoice FROM invoice_lines),
+per_inv AS (
+  SELECT i.batch_no, CAST(COUNT(*) AS BIGINT) AS n_invoices,
+         CAST(COUNT(*) FILTER (WHERE f.first_batch < i.batch_no) AS BIGINT) AS n_resent_invoices,
+         CAST(COUNT(*) FILTER (WHERE k.invoice IS NOT NULL) AS BIGINT) AS n_history_invoices
+  FROM inv i JOIN firsts f USING (invoice) LEFT JOIN known k USING (invoice) GROUP BY i.batch_no),
+per_rows AS (
+  SELECT batch_no, CAST(COUNT(*) AS BIGINT) AS n_rows,
+         CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS n_quarantined
+  FROM feed_status GROUP BY batch_no),
+per_distinct AS (SELECT batch_no, COUNT(*) AS n_distinct FROM (SELECT DISTINCT * FROM invoice_feed) GROUP BY batch_no)
+SELECT r.batch_no, r.n_rows, r.n_quarantined, CAST(r.n_rows - d.n_distinct AS BIGINT) AS n_repeated_rows,
+       p.n_invoices, p.n_resent_invoices, p.n_history_invoices
+FROM per_rows r JOIN per_distinct d USING (batch_no) JOIN per_inv p USING (batch_no) ORDER BY r.batch_no"""
+)
+MONTHLY_REFRESH_SQL = (
+    _with(*_MERGED_CHAIN, _MERGED_AS_RAW, *_CLV_CHAIN[1:], TARGETS)
+    + "\nSELECT * FROM targets ORDER BY revenue_at_stake DESC, historical_value DESC, customer_id"
+)
+FEED_CUSTOMER_BASE_UPSERT_SQL = (
+    _with(*_MERGED_CHAIN, _MERGED_AS_RAW, *_BASE_CHAIN[1:])
+    + "\nSELECT * EXCLUDE (days_since_last_order) FROM base"
+)
+REACTIVATED_TARGETS_SQL = (
+    _with(*_CLV_CHAIN, TARGETS, FEED_STATUS, FEED_PARSED, FEED_TYPED, FEED_CLEAN)
+    + f"""
+SELECT t.customer_id, t.segment, t.revenue_at_stake, MIN(f.invoice_date) AS first_return_date,
+       CAST(COUNT(DISTINCT f.invoice) AS BIGINT) AS return_orders,
+       {_double(f"SUM({_exact('f.revenue')})")} AS return_revenue
+FROM targets t JOIN feed_clean f USING (customer_id)
+WHERE f.invoice_date > (SELECT snapshot FROM snap)
+GROUP BY t.customer_id, t.segment, t.revenue_at_stake"""
+)
+MAKE_DATA_JOB_SQL = CLEAN_TRANSACTIONS_SQL
+RAW_LOG_INGEST_SQL = NORMALIZE_RAW_TEXT_SQL
+LOAD_TRANSACTIONS_FALLBACK_SQL = READ_PARQUET_LOG_SQL
+TARGETING_LIST_CSV_SQL = TARGETING_LIST_SQL
+CLV_TARGETING_REPORT_SQL = TARGETING_LIST_SQL
+DATA_QUALITY_REPORT_SQL = CLEAN_CHECKS_SQL
+CUSTOMER_BASE_REPORT_SQL = CUSTOMER_HEADLINE_SQL
+SQL_VIEWS_ENTRY_SQL = (
+    _with(*_SEGMENT_CHAIN, REASONS, REMOVED, SEGMENT_SUMMARY, ACTIVITY, COHORTS, COHORT_ACTIVITY, RETENTION)
+    + ", "
+    + CONCENTRATION[0] + " AS (\n" + CONCENTRATION[1] + "\n), "
+    + CONCENTRATION_SUMMARY[0] + " AS (\n" + CONCENTRATION_SUMMARY[1] + "\n)"
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{view}' AS view_name, CAST(COUNT(*) AS BIGINT) AS n_rows FROM {cte}"
+        for view, cte in (
+            ("transactions_raw", "raw"),
+            ("non_product_codes", f"(SELECT unnest([{NON_PRODUCT_LIST}]))"),
+            ("transactions_flagged", "flagged"),
+            ("removed_rows_summary", "removed"),
+            ("transactions_clean", "clean"),
+            ("customer_base", "base"),
+            ("rfm_scores", "scores_t"),
+            ("rfm_segments", "segments"),
+            ("rfm_segment_summary", "segment_summary"),
+            ("cohort_retention", "retention"),
+            ("revenue_concentration", "concentration"),
+            ("revenue_concentration_summary", "concentration_summary"),
+        )
+    )
+)
+DASHBOARD_EXPORTS_SQL = (
+    _with(*_CLV_CHAIN, SEGMENT_SUMMARY, CONCENTRATION)
+    + """
+SELECT 'segment_summary' AS export_name, CAST(COUNT(*) AS BIGINT) AS n_rows FROM segment_summary
+UNION ALL SELECT 'cohort_retention', CAST(COUNT(*) AS BIGINT) FROM retention
+UNION ALL SELECT 'pareto_curve', CAST(COUNT(*) AS BIGINT) FROM concentration
+UNION ALL SELECT 'revenue_at_risk_by_segment', CAST(COUNT(DISTINCT segment) AS BIGINT) FROM clv_full WHERE is_slipping_high_value
+UNION ALL SELECT 'kpi_summary', CAST(1 AS BIGINT)"""
+)
+
+
 def by_relation() -> dict[str, str]:
     """Relation name -> reference SQL."""
     out = {}
