@@ -331,3 +331,53 @@ def reactivated_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     a = analytics(spark, tables_dir)
     return feed.reactivated_targets(a.targeting_list, a.snapshot, feed.feed_clean_rows(_feed(spark, tables_dir)))
+
+
+def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.readers import read_table
+
+    return read_table(spark, tables_dir, "cohort_cells")
+
+
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.readers import read_table
+
+    return read_table(spark, tables_dir, "customer_profiles")
+
+
+def profile_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clv.survival_curve(_cells(spark, tables_dir))
+
+
+def profile_retention_multipliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clv.retention_multipliers(profile_survival_curve(spark, tables_dir))
+
+
+def _projected_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profiles
+
+    return profiles.project_profiles(_profiles(spark, tables_dir), profile_retention_multipliers(spark, tables_dir))
+
+
+def profile_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profiles
+
+    return profiles.profile_clv(_projected_profiles(spark, tables_dir))
+
+
+def profile_clv_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profiles
+
+    return profiles.missing_columns(_profiles(spark, tables_dir))
+
+
+def profile_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profiles
+
+    return profiles.profile_targets(_projected_profiles(spark, tables_dir))
+
+
+def profile_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import profiles
+
+    return profiles.profile_risk_by_segment(profile_targets(spark, tables_dir))

@@ -653,6 +653,78 @@ UNION ALL SELECT 'kpi_summary', CAST(1 AS BIGINT)"""
 )
 
 
+def _parse_profile_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN TRY_CAST({c} AS TIMESTAMP) END"
+    )
+
+
+PROFILE_ROWS = (
+    "prof",
+    f"""SELECT customer_id, segment, m_score, tenure_days, total_revenue, days_since_last_order,
+       last_order_date AS last_text, {_parse_profile_date('first_order_date')} AS first_ts,
+       {_parse_profile_date('last_order_date')} AS last_ts
+FROM customer_profiles""",
+)
+PROFILE_CLV = (
+    "pclv",
+    f"""SELECT p.*, m.retention_multiplier AS retention_multiplier_12m
+FROM (SELECT *,
+        CASE WHEN first_ts IS NULL THEN NULL ELSE CAST(GREATEST((year(s.snapshot) - year(first_ts)) * 12
+             + month(s.snapshot) - month(first_ts), 0) AS BIGINT) END AS age_months,
+        CASE WHEN tenure_days IS NULL THEN NULL ELSE GREATEST(GREATEST(tenure_days, 0) / CAST(30.4375 AS DOUBLE)
+             + CAST(1.0 AS DOUBLE), CAST(1.0 AS DOUBLE)) END AS observed_months,
+        {_round_even('total_revenue', 2)} AS historical_value
+      FROM prof, (SELECT MAX(last_ts) AS snapshot FROM prof) s) p
+LEFT JOIN multipliers m
+  ON m.months_since_acquisition = LEAST(p.age_months, (SELECT MAX(months_since_acquisition) FROM multipliers))""",
+)
+PROFILE_CLV_FULL = (
+    "pclv_full",
+    f"""SELECT *,
+       {_round_even('historical_value + projected_12m_value', 2)} AS transparent_clv_12m,
+       CASE WHEN is_slipping_high_value THEN projected_12m_value ELSE 0.0 END AS revenue_at_stake
+FROM (SELECT *, historical_value / observed_months AS monthly_value,
+             {_round_even('historical_value / observed_months * retention_multiplier_12m', 2)} AS projected_12m_value,
+             COALESCE(segment IN ('Can''t Lose', 'At Risk') AND m_score >= 4, false) AS is_slipping_high_value
+      FROM pclv)""",
+)
+PROFILE_TARGETS = (
+    "ptargets",
+    """SELECT customer_id, segment, last_text AS last_order_date, days_since_last_order, historical_value,
+       projected_12m_value, transparent_clv_12m, revenue_at_stake
+FROM pclv_full WHERE is_slipping_high_value""",
+)
+_PROFILE_CHAIN = (_curve("cohort_cells"), DENSE, _multipliers(12), PROFILE_ROWS, PROFILE_CLV, PROFILE_CLV_FULL)
+
+PROFILE_SURVIVAL_CURVE_SQL = _with(_curve("cohort_cells")) + "\nSELECT * FROM curve ORDER BY months_since_acquisition"
+PROFILE_RETENTION_MULTIPLIERS_SQL = (
+    _with(_curve("cohort_cells"), DENSE, _multipliers(12)) + "\nSELECT * FROM multipliers ORDER BY months_since_acquisition"
+)
+PROFILE_CLV_SQL = (
+    _with(*_PROFILE_CHAIN)
+    + """
+SELECT customer_id, segment, m_score, age_months, observed_months, historical_value, monthly_value,
+       retention_multiplier_12m, projected_12m_value, transparent_clv_12m, is_slipping_high_value, revenue_at_stake
+FROM pclv_full"""
+)
+PROFILE_TARGETS_SQL = (
+    _with(*_PROFILE_CHAIN, PROFILE_TARGETS)
+    + "\nSELECT * FROM ptargets ORDER BY revenue_at_stake DESC NULLS LAST, historical_value DESC NULLS LAST, customer_id"
+)
+PROFILE_RISK_BY_SEGMENT_SQL = (
+    _with(*_PROFILE_CHAIN, PROFILE_TARGETS)
+    + f"""
+SELECT segment, CAST(COUNT(*) AS BIGINT) AS target_customers,
+       {_double(f"ROUND_EVEN(SUM({_exact('historical_value')}), 2)")} AS historical_value,
+       {_double(f"ROUND_EVEN(SUM({_exact('projected_12m_value')}), 2)")} AS projected_12m_value,
+       {_double(f"ROUND_EVEN(SUM({_exact('revenue_at_stake')}), 2)")} AS revenue_at_stake,
+       {_round_even('AVG(days_since_last_order)', 2)} AS avg_days_since_last_order
+FROM ptargets GROUP BY segment ORDER BY revenue_at_stake DESC NULLS LAST, segment"""
+)
+
+
 def by_relation() -> dict[str, str]:
     """Relation name -> reference SQL."""
     out = {}
