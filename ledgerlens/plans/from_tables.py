@@ -381,3 +381,83 @@ def profile_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.operators import profiles
 
     return profiles.profile_risk_by_segment(profile_targets(spark, tables_dir))
+
+
+ESTIMATE_ANCHORS = 4000
+
+
+def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.standardized_rfm(analytics(spark, tables_dir).rfm_scores)
+
+
+def _segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    a = analytics(spark, tables_dir)
+    return clustering.standardized_rfm(a.rfm_scores).join(a.rfm_segments.select("customer_id", "segment"), "customer_id")
+
+
+def silhouette_of_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.silhouette(_segment_points(spark, tables_dir), ["segment"]).select(
+        "n_customers", "n_labels", "silhouette"
+    )
+
+
+def silhouette_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.silhouette(_segment_points(spark, tables_dir), ["segment"], ESTIMATE_ANCHORS).select(
+        "n_customers", "n_labels", "silhouette"
+    )
+
+
+def _segmentation(spark: SparkSession, tables_dir: str):
+    from ledgerlens.operators import clustering
+
+    a = analytics(spark, tables_dir)
+    scaled = a._keep(clustering.standardized_rfm(a.rfm_scores))
+    diagnostics, centroids = clustering.kmeans_diagnostics(scaled)
+    chosen = diagnostics.orderBy(F.desc_nulls_last("silhouette"), "k").first()["k"]
+    assigned = clustering.assign_clusters(a.rfm_segments, scaled, centroids[chosen])
+    return diagnostics, assigned
+
+
+def kmeans_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segmentation(spark, tables_dir)[0]
+
+
+def best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.best_k(_segmentation(spark, tables_dir)[0])
+
+
+def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segmentation(spark, tables_dir)[1]
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.cluster_profile(_segmentation(spark, tables_dir)[1])
+
+
+def segment_cluster_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import clustering
+
+    return clustering.segment_cluster_crosstab(_segmentation(spark, tables_dir)[1])
+
+
+def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster profile of the best k, with k and its silhouette on every row."""
+    from ledgerlens.operators import clustering
+
+    diagnostics, assigned = _segmentation(spark, tables_dir)
+    chosen = clustering.best_k(diagnostics).select("k", "silhouette")
+    return clustering.cluster_profile(assigned).join(chosen.hint("broadcast"), how="cross").select(
+        "k", "silhouette", "kmeans_cluster", "customers", "avg_recency", "avg_frequency", "avg_monetary", "revenue"
+    )
