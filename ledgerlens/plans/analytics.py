@@ -92,9 +92,14 @@ class CustomerAnalytics:
         return cleaning.snapshot_date(self.clean)
 
     # customers and RFM
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        """Per-customer aggregates of the clean log, persisted: the snapshot and the base both read them."""
+        return self._keep(customers.customer_totals(self.clean))
+
     @cached_property
     def customer_base(self) -> DataFrame:
-        return self._keep(customers.customer_base(self.clean))
+        return self._keep(customers.with_recency(self.customer_totals))
 
     @cached_property
     def rfm_scores(self) -> DataFrame:
