@@ -383,7 +383,7 @@ def profile_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_risk_by_segment(profile_targets(spark, tables_dir))
 
 
-ESTIMATE_ANCHORS = 4000
+ESTIMATE_ANCHORS = 10_000
 
 
 def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:

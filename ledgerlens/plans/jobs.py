@@ -202,8 +202,3 @@ def clv_targeting_report(a: CustomerAnalytics, targets_root: str) -> dict[str, D
         "kpi_summary": a.kpi_summary,
     }
 
-
-def kept_rows_law(report: dict[str, DataFrame]) -> F.Column:
-    """Kept lines in the audit minus clean rows (lines with only an unknown flag)."""
-    kept = report["removed_rows_summary"].where(F.col("removal_reason") == "kept").select("n_rows").scalar()
-    return F.coalesce(kept, F.lit(0)) - report["clean_checks"].select("n_rows").scalar()

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions import parsing
 from ledgerlens.schema import RAW_COLUMNS, RAW_NAMES, TEXT_COLUMNS
@@ -123,7 +122,6 @@ def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "AnalysisException",
     "TEXT_COLUMNS",
     "cast_to_raw",
     "load_transactions",
