@@ -724,6 +724,44 @@ SELECT segment, CAST(COUNT(*) AS BIGINT) AS target_customers,
 FROM ptargets GROUP BY segment ORDER BY revenue_at_stake DESC NULLS LAST, segment"""
 )
 
+PROFILE_CLV_REQUIRED_COLUMNS_SQL = """
+WITH present AS (SELECT list(column_name) AS have FROM (DESCRIBE customer_profiles))
+SELECT list_sort(list_filter(
+         ['customer_id', 'first_order_date', 'last_order_date', 'total_revenue', 'tenure_days', 'n_orders',
+          'segment', 'm_score'],
+         lambda c: NOT list_contains(have, c)
+       )) AS missing_columns
+FROM present"""
+
+
+def _z(x: str, mean: str, std: str) -> str:
+    return f"CASE WHEN {std} > 0 THEN (CAST({x} AS DOUBLE) - {mean}) / {std} ELSE 0.0 END"
+
+
+def _sq(x: str, mean: str) -> str:
+    d = f"(CAST({x} AS DOUBLE) - {mean})"
+    return f"CAST(CAST({d} * {d} AS VARCHAR) AS DECIMAL(38,12))"
+
+
+STANDARDIZED_RFM_SQL = (
+    _with(*_BASE_CHAIN, SCORES, SCORES_T)
+    + f""",
+means AS (
+  SELECT COUNT(*) AS n,
+         {_double(f"SUM({_exact('CAST(days_since_last_order AS DOUBLE)')})")} / COUNT(*) AS mr,
+         {_double(f"SUM({_exact('CAST(frequency AS DOUBLE)')})")} / COUNT(*) AS mf,
+         {_double(f"SUM({_exact('monetary')})")} / COUNT(*) AS mm
+  FROM scores_t),
+devs AS (
+  SELECT SQRT({_double(f"SUM({_sq('days_since_last_order', 'mr')})")} / n) AS sr,
+         SQRT({_double(f"SUM({_sq('frequency', 'mf')})")} / n) AS sf,
+         SQRT({_double(f"SUM({_sq('monetary', 'mm')})")} / n) AS sm
+  FROM scores_t, means GROUP BY n)
+SELECT customer_id, {_z('days_since_last_order', 'mr', 'sr')} AS z_recency,
+       {_z('frequency', 'mf', 'sf')} AS z_frequency, {_z('monetary', 'mm', 'sm')} AS z_monetary
+FROM scores_t, means, devs"""
+)
+
 
 def by_relation() -> dict[str, str]:
     """Relation name -> reference SQL."""
