@@ -4,20 +4,24 @@ Layout under ``root``:
 
     history/               the invoice log before any delivery (written once)
     deliveries/epoch=N/    the text rows of micro-batch N, as delivered
-    customers/epoch=-1/    customer totals of the history (written once)
-    customers/epoch=N/     new rows of the customers micro-batch N touched;
-                           a customer left with no clean line gets a tombstone
-
-The current log is the history with each invoice's latest delivery
-applied (:func:`ledgerlens.operators.feed.merge_deliveries`); it is derived
-from the stored deliveries, so applying a delivery twice changes nothing.
-The current customer table is each customer's newest row.  A micro-batch
-that is replayed after a stop rewrites its own epoch folders with the same
-content, so nothing is counted twice.
-
-Each micro-batch recomputes only the customers whose invoices it touched,
-from the log before and after it, so earlier versions of a re-sent
-invoice leave no trace.
+    invoices/epoch=N/      per (invoice, customer) summaries of clean lines: first and
+                           last time, lines, exact revenue, and the delivery number
+                           (``batch_no``; 0 for history, epoch -1); a touched invoice
+                           left with no clean line gets a row with a NULL customer
+    customers/epoch=N/     new rows of the customers micro-batch N touched; a customer
+                           left with no clean line gets a tombstone
+
+An invoice's current version is the one with the highest delivery number,
+so a delivery that arrives late never overrides a newer one, and the
+current log (:func:`current_log`) equals
+:func:`ledgerlens.operators.feed.merge_deliveries` over everything stored.
+
+A micro-batch reads only its own rows and the invoice summaries (one row
+per invoice and customer, far fewer than lines): the new versions of its
+invoices come from the delivery itself, and only customers whose invoices
+it touched are recomputed.  A replayed micro-batch reads the summaries of
+earlier epochs and rewrites its own epoch folders with the same content,
+so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions import day_diff, exact_money
+from ledgerlens.functions.numeric import MONEY_TYPE
 from ledgerlens.operators import cleaning, customers, feed
-from ledgerlens.schema import FEED_TEXT_SCHEMA
+from ledgerlens.schema import FEED_TEXT_SCHEMA, RAW_SCHEMA
 from ledgerlens.sources import storage, writers
 from ledgerlens.sources.readers import read_parquet_log
 from ledgerlens.streaming.feed_stream import delivery_stream
@@ -43,39 +49,90 @@ CUSTOMER_COLUMNS = (
     "total_revenue",
     "tenure_days",
 )
+_TYPES = {
+    "first_order_date": "timestamp_ntz",
+    "last_order_date": "timestamp_ntz",
+    "n_orders": "long",
+    "n_line_items": "long",
+    "total_revenue": "double",
+    "tenure_days": "long",
+}
+
+
+def clean_lines(log: DataFrame) -> DataFrame:
+    return cleaning.clean_log(log.drop("batch_no"))
+
+
+def customer_rows(clean: DataFrame) -> DataFrame:
+    """Customer totals and tenure over clean lines."""
+    return customers.with_recency(customers.customer_totals(clean)).select(*CUSTOMER_COLUMNS)
 
 
-def _deliveries(spark: SparkSession, root: str, before_epoch: int | None = None) -> DataFrame:
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/deliveries"
     schema = T.StructType(FEED_TEXT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema).drop("epoch")
-    rows = spark.read.schema(schema).parquet(path)
-    if before_epoch is not None:
-        rows = rows.where(F.col("epoch") < before_epoch)
-    return rows.drop("epoch")
+    return spark.read.schema(schema).parquet(path).drop("epoch")
 
 
-def current_log(spark: SparkSession, root: str, before_epoch: int | None = None) -> DataFrame:
-    """The stored log with every stored delivery (or those before ``before_epoch``) applied."""
-    history = read_parquet_log(spark, f"{root}/history")
-    return feed.merge_deliveries(history, _deliveries(spark, root, before_epoch))
+def current_log(spark: SparkSession, root: str) -> DataFrame:
+    """The stored log with every stored delivery applied, latest delivery of an invoice winning."""
+    return feed.merge_deliveries(read_parquet_log(spark, f"{root}/history"), _deliveries(spark, root))
 
 
-def clean_lines(log: DataFrame) -> DataFrame:
-    return cleaning.clean_log(log.drop("batch_no"))
+def invoice_summaries(clean: DataFrame) -> DataFrame:
+    """Per (invoice, customer): first and last time, lines, exact revenue and delivery number."""
+    return clean.groupBy("invoice", "customer_id").agg(
+        F.min("invoice_date").alias("first_ts"),
+        F.max("invoice_date").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(exact_money(F.col("revenue"))).cast(MONEY_TYPE).alias("revenue"),
+        F.max("batch_no").cast("long").alias("batch_no"),
+    )
 
 
-def customer_rows(clean: DataFrame) -> DataFrame:
-    """Customer totals and tenure over clean lines."""
-    return customers.with_recency(customers.customer_totals(clean)).select(*CUSTOMER_COLUMNS)
+def _current_summaries(spark: SparkSession, root: str, through_epoch: int) -> DataFrame:
+    """Each invoice's rows of its highest (delivery, epoch) up to ``through_epoch``."""
+    rows = spark.read.parquet(f"{root}/invoices").where(F.col("epoch") <= through_epoch)
+    newest = Window.partitionBy("invoice").orderBy(F.desc("batch_no"), F.desc("epoch"))
+    return (
+        rows.withColumn("__v", F.dense_rank().over(newest))
+        .where(F.col("__v") == 1)
+        .drop("__v")
+    )
+
+
+def _customers_from_summaries(summaries: DataFrame) -> DataFrame:
+    live = summaries.where(F.col("customer_id").isNotNull())
+    totals = live.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_order_date"),
+        F.max("last_ts").alias("last_order_date"),
+        F.count_distinct("invoice").alias("n_orders"),
+        F.sum("n_lines").alias("n_line_items"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+    )
+    return totals.select(
+        "customer_id",
+        "first_order_date",
+        "last_order_date",
+        F.col("n_orders").cast("long"),
+        F.col("n_line_items").cast("long"),
+        "total_revenue",
+        day_diff(F.col("last_order_date"), F.col("first_order_date")).alias("tenure_days"),
+    )
 
 
 def init_store(spark: SparkSession, root: str, history: DataFrame) -> None:
-    """Store the history and its customer table, once."""
+    """Store the history, its invoice summaries and its customer table, once."""
     writers.write_once(history, f"{root}/history")
-    base = customer_rows(clean_lines(read_parquet_log(spark, f"{root}/history"))).withColumn("removed", F.lit(False))
-    writers.write_once(base, f"{root}/customers/epoch=-1")
+    stored = read_parquet_log(spark, f"{root}/history").withColumn("batch_no", F.lit(0).cast("long"))
+    clean = cleaning.transactions_clean(cleaning.flag_transactions(stored), lead=("batch_no",))
+    writers.write_once(invoice_summaries(clean), f"{root}/invoices/epoch=-1")
+    summaries = spark.read.parquet(f"{root}/invoices/epoch=-1")
+    writers.write_once(
+        _customers_from_summaries(summaries).withColumn("removed", F.lit(False)), f"{root}/customers/epoch=-1"
+    )
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: int) -> None:
@@ -83,38 +140,47 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
     batch = delivery.select(*FEED_TEXT_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch.write.mode("overwrite").parquet(f"{root}/deliveries/epoch={epoch}")
-        touched = batch.select("invoice").distinct()
-        before = current_log(spark, root, before_epoch=epoch).join(touched, "invoice", "left_semi")
-        after = current_log(spark, root).join(touched, "invoice", "left_semi")
+        latest = feed.latest_deliveries(batch)
+        lines = feed.merge_deliveries(spark.createDataFrame([], RAW_SCHEMA), batch)
+        new = invoice_summaries(cleaning.transactions_clean(cleaning.flag_transactions(lines), lead=("batch_no",)))
+        gone = latest.join(new.select("invoice"), "invoice", "left_anti").select(
+            "invoice",
+            F.lit(None).cast("long").alias("customer_id"),
+            F.lit(None).cast("timestamp_ntz").alias("first_ts"),
+            F.lit(None).cast("timestamp_ntz").alias("last_ts"),
+            F.lit(0).cast("long").alias("n_lines"),
+            F.lit(None).cast(MONEY_TYPE).alias("revenue"),
+            F.col("__latest").cast("long").alias("batch_no"),
+        )
+        previous = _current_summaries(spark, root, epoch - 1).join(latest.select("invoice"), "invoice", "left_semi")
+        new.unionByName(gone).write.mode("overwrite").parquet(f"{root}/invoices/epoch={epoch}")
         affected = (
-            clean_lines(before).select("customer_id").unionByName(clean_lines(after).select("customer_id")).distinct()
+            previous.select("customer_id")
+            .unionByName(new.select("customer_id"))
+            .where(F.col("customer_id").isNotNull())
+            .distinct()
         )
-        fresh = customer_rows(clean_lines(current_log(spark, root)).join(affected, "customer_id", "left_semi"))
-        tombstones = affected.join(fresh.select("customer_id"), "customer_id", "left_anti").select(
+        current = _current_summaries(spark, root, epoch).join(affected, "customer_id", "left_semi")
+        rows = _customers_from_summaries(current)
+        tombstones = affected.join(rows.select("customer_id"), "customer_id", "left_anti").select(
             "customer_id", *[F.lit(None).cast(t).alias(c) for c, t in _TYPES.items()]
         )
-        out = fresh.withColumn("removed", F.lit(False)).unionByName(tombstones.withColumn("removed", F.lit(True)))
+        out = rows.withColumn("removed", F.lit(False)).unionByName(tombstones.withColumn("removed", F.lit(True)))
         out.write.mode("overwrite").parquet(f"{root}/customers/epoch={epoch}")
     finally:
         batch.unpersist()
 
 
-_TYPES = {
-    "first_order_date": "timestamp_ntz",
-    "last_order_date": "timestamp_ntz",
-    "n_orders": "long",
-    "n_line_items": "long",
-    "total_revenue": "double",
-    "tenure_days": "long",
-}
-
-
 def start_delivery_upsert(spark: SparkSession, landing: str, root: str, checkpoint_dir: str) -> StreamingQuery:
     """Apply deliveries from ``landing`` one file per micro-batch (``init_store`` first)."""
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        apply_delivery(spark, root, df, epoch)
+
     return (
         delivery_stream(spark, landing)
         .writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/delivery_upsert")
-        .foreachBatch(lambda df, epoch: apply_delivery(spark, root, df, epoch))
+        .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
