@@ -12,6 +12,11 @@ Each relation is built once per object.  Customer-level tables that are
 read several times (the customer base, scores, value table) are persisted;
 line-level tables never are, so the log is scanned by each job that needs
 it and Spark prunes it to the columns that job reads.
+
+With ``reliable=True`` those customer-level tables are instead written to
+the session's shared checkpoint folder (``spark.checkpoint.dir``) and read
+back, which cuts their lineage: losing an executor then costs a re-read of
+the checkpoint, not a re-aggregation of the whole log.
 """
 
 from __future__ import annotations
@@ -35,14 +40,21 @@ class CustomerAnalytics:
         cleaning_rules: R.CleaningRules = R.CleaningRules(),
         value_rules: R.ValueRules = R.ValueRules(),
         storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+        reliable: bool = False,
     ):
         self.raw = raw
+        self.reliable = reliable
         self.cleaning_rules = cleaning_rules
         self.value_rules = value_rules
         self.storage = storage
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        if self.reliable:
+            from ledgerlens.sources.storage import shared_dir
+
+            shared_dir(self.raw.sparkSession)
+            return df.checkpoint(eager=True)
         df = df.persist(self.storage)
         self._persisted.append(df)
         return df

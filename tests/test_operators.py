@@ -284,3 +284,62 @@ def test_approx_quantiles_within_rank_error(spark):
     for q, name in zip(profile.APPROX_FRACTIONS, ["p25", "p50", "p75", "p90", "p99"]):
         v = row[name]
         assert (xs < v).mean() <= q + 0.01 and (xs <= v).mean() >= q - 0.01
+
+
+FEED_SCHEMA = (
+    "batch_no long, invoice string, stock_code string, description string, quantity string,"
+    " invoice_date string, price string, customer_id string, country string"
+)
+
+
+def test_latest_delivery_wins_and_invalid_latest_vanishes(spark):
+    from ledgerlens.operators import feed
+
+    history = raw_rows(spark, [("A1", "X", 1, 1.0, 1.0), ("A2", "X", 2, 1.0, 1.0), ("A3", "X", 3, 1.0, 2.0)])
+    # Made-up deliveries: A1 re-sent twice, A2 re-sent with only an unreadable row.
+    text = spark.createDataFrame(
+        [
+            (1, "A1", "X", "d", "5", "2023-01-02 10:00:00", "1.0", "1", "UK"),
+            (2, "A1", "X", "d", "7", "2023-01-02 10:00:00", "1.0", "1", "UK"),
+            (2, "A1", "Y", "d", "1", "2023-01-02 10:00:00", "1.0", "1", "UK"),
+            (1, "A2", "X", "d", "N/A", "2023-01-02 10:00:00", "1.0", "1", "UK"),
+            (1, "B9", "X", "d", "4", "2023-01-03 10:00:00", "2.0", "3", "UK"),
+        ],
+        FEED_SCHEMA,
+    )
+    merged = feed.merge_deliveries(history, text)
+    got = sorted((r["invoice"], r["batch_no"], r["stock_code"], r["quantity"]) for r in merged.collect())
+    assert got == [("A1", 2, "X", 7), ("A1", 2, "Y", 1), ("A3", 0, "X", 3), ("B9", 1, "X", 4)]
+    one_at_a_time = history
+    for b in (1, 2):
+        one_at_a_time = feed.merge_deliveries(one_at_a_time.drop("batch_no"), text.where(f"batch_no = {b}"))
+    assert sorted(map(tuple, one_at_a_time.drop("batch_no").collect())) == sorted(
+        map(tuple, merged.drop("batch_no").collect())
+    )
+    twice = feed.merge_deliveries(merged.drop("batch_no"), text.where("batch_no = 2"))
+    assert sorted(map(tuple, twice.drop("batch_no").collect())) == sorted(map(tuple, merged.drop("batch_no").collect()))
+
+
+def test_delivery_audit_counts(spark):
+    from ledgerlens.operators import feed
+
+    history = raw_rows(spark, [("A1", "X", 1, 1.0, 1.0)])
+    # Made-up deliveries with a repeated row and a re-sent invoice.
+    row = (1, "A1", "X", "d", "1", "2023-01-02 10:00:00", "1.0", "1", "UK")
+    text = spark.createDataFrame(
+        [row, row, (1, "B1", "X", "d", "x", "", "1.0", "1", "UK"), (2, "B1", "X", "d", "1", "", "1.0", "1", "UK")],
+        FEED_SCHEMA,
+    )
+    audit = {r["batch_no"]: tuple(r)[1:] for r in feed.delivery_audit(text, history).collect()}
+    assert audit[1] == (3, 1, 1, 2, 0, 1)
+    assert audit[2] == (1, 0, 0, 1, 1, 0)
+
+
+def test_reliable_tables_match_cached_ones(spark, small_dir):
+    from ledgerlens.plans.analytics import CustomerAnalytics
+    from ledgerlens.sources.readers import read_invoice_lines
+
+    raw = read_invoice_lines(spark, small_dir)
+    cached = CustomerAnalytics(raw).rfm_segment_summary.collect()
+    reliable = CustomerAnalytics(raw, reliable=True).rfm_segment_summary.collect()
+    assert cached == reliable
