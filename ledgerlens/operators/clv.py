@@ -237,10 +237,11 @@ def targeting_list(clv: DataFrame) -> DataFrame:
     ).orderBy(*stake_order())
 
 
-def rank_by_stake(clv: DataFrame) -> DataFrame:
+def rank_by_stake(clv: DataFrame, n: int | None = None) -> DataFrame:
     """Every customer with a 1-based position by stake, historical value, then id.
 
     Positions come from the bucketed global ordering, not one ordered task.
+    ``n`` keeps only the first n positions (a preview).
     """
     from ledgerlens.operators.ranking import SortKey, with_positions
 
@@ -255,9 +256,12 @@ def rank_by_stake(clv: DataFrame) -> DataFrame:
             ]
         },
     )
-    return positioned.select(
+    out = positioned.select(
         "customer_id", (F.col("__pos") + 1).alias("position"), "revenue_at_stake", "historical_value"
-    ).orderBy("position")
+    )
+    if n is not None:
+        out = out.where(F.col("position") <= n)
+    return out.orderBy("position")
 
 
 def clv_summary(clv: DataFrame) -> DataFrame:

@@ -10,9 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, clv, cohorts, rfm
+from ledgerlens.operators import (
+    cleaning,
+    clustering,
+    clv,
+    cohorts,
+    customers,
+    feed,
+    profile,
+    profiles,
+    rfm,
+)
+from ledgerlens.plans import jobs
 from ledgerlens.plans.analytics import CustomerAnalytics
-from ledgerlens.sources.readers import read_invoice_lines
+from ledgerlens.sources import storage
+from ledgerlens.sources.readers import load_transactions, parse_text_log, read_invoice_lines, read_table
 
 
 def analytics(spark: SparkSession, tables_dir: str) -> CustomerAnalytics:
@@ -167,30 +179,21 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics(spark, tables_dir).kpi_summary
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]
 
 
 def describe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profile
-
     return profile.describe_customers(analytics(spark, tables_dir).customer_base)
 
 
 def rfm_total_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profile
-
     return profile.rfm_total_distribution(analytics(spark, tables_dir).rfm_scores)
 
 
 def customer_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profile
-
     return profile.customer_headline(analytics(spark, tables_dir).customer_base)
 
 
 def approx_customer_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profile
-
     return profile.approx_quantiles(analytics(spark, tables_dir).customer_base)
 
 
@@ -199,76 +202,51 @@ def _invoice_path(tables_dir: str) -> str:
 
 
 def make_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     base = storage.job_dir(spark, "make_data_job", tables_dir)
     source = read_invoice_lines(spark, tables_dir)
     return jobs.make_data_job(spark, source, f"{base}/raw.parquet", f"{base}/clean.parquet")
 
 
 def raw_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     base = storage.job_dir(spark, "raw_log_ingest", tables_dir)
     return jobs.raw_log_ingest(spark, [(None, read_invoice_lines(spark, tables_dir))], f"{base}/raw.parquet")
 
 
 def load_transactions_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.readers import load_transactions
-
     return load_transactions(
         spark, _invoice_path(tables_dir), fallback=f"{tables_dir.rstrip('/')}/invoice_lines_sample.csv"
     )
 
 
 def sql_views_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-
     return jobs.view_row_counts(spark, jobs.register_views(analytics(spark, tables_dir)))
 
 
 def targeting_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     root = storage.job_dir(spark, "targeting_list", tables_dir)
     jobs.write_targeting_list(analytics(spark, tables_dir).targeting_list, root)
     return jobs.read_targeting_list(spark, root)
 
 
 def dashboard_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     root = storage.job_dir(spark, "dashboard_exports", tables_dir)
     return jobs.write_dashboard_exports(analytics(spark, tables_dir), root)
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-
     return jobs.data_quality_report(analytics(spark, tables_dir))["clean_checks"]
 
 
 def customer_base_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-
     return jobs.customer_base_report(analytics(spark, tables_dir))["customer_headline"]
 
 
 def clv_targeting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     root = storage.job_dir(spark, "clv_targeting_report", tables_dir)
     return jobs.clv_targeting_report(analytics(spark, tables_dir), root)["targeting_list"]
 
 
 def read_csv_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.readers import parse_text_log, read_table
-
     return parse_text_log(read_table(spark, tables_dir, "invoice_feed"))
 
 
@@ -279,39 +257,26 @@ def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.readers import read_table
-
     return read_table(spark, tables_dir, "invoice_feed")
 
 
 def feed_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import feed
-
     return feed.feed_typed_read(_feed(spark, tables_dir))
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import feed
-
     return feed.feed_quarantine(_feed(spark, tables_dir))
 
 
 def feed_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import feed
-
     return feed.merge_deliveries(read_invoice_lines(spark, tables_dir), _feed(spark, tables_dir))
 
 
 def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import feed
-
     return feed.delivery_audit(_feed(spark, tables_dir), read_invoice_lines(spark, tables_dir))
 
 
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import storage
-
     merged = feed_invoice_upsert(spark, tables_dir).drop("batch_no")
     refreshed = CustomerAnalytics(merged)
     jobs.write_targeting_list(refreshed.targeting_list, storage.job_dir(spark, "monthly_refresh", tables_dir))
@@ -319,29 +284,21 @@ def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_customer_base_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import customers
-
     merged = feed_invoice_upsert(spark, tables_dir).drop("batch_no")
     totals = customers.customer_totals(cleaning.clean_log(merged))
     return customers.with_recency(totals).drop("days_since_last_order")
 
 
 def reactivated_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import feed
-
     a = analytics(spark, tables_dir)
     return feed.reactivated_targets(a.targeting_list, a.snapshot, feed.feed_clean_rows(_feed(spark, tables_dir)))
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.readers import read_table
-
     return read_table(spark, tables_dir, "cohort_cells")
 
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.sources.readers import read_table
-
     return read_table(spark, tables_dir, "customer_profiles")
 
 
@@ -354,32 +311,22 @@ def profile_retention_multipliers(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _projected_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profiles
-
     return profiles.project_profiles(_profiles(spark, tables_dir), profile_retention_multipliers(spark, tables_dir))
 
 
 def profile_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profiles
-
     return profiles.profile_clv(_projected_profiles(spark, tables_dir))
 
 
 def profile_clv_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profiles
-
     return profiles.missing_columns(_profiles(spark, tables_dir))
 
 
 def profile_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profiles
-
     return profiles.profile_targets(_projected_profiles(spark, tables_dir))
 
 
 def profile_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import profiles
-
     return profiles.profile_risk_by_segment(profile_targets(spark, tables_dir))
 
 
@@ -387,37 +334,27 @@ ESTIMATE_ANCHORS = 10_000
 
 
 def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.standardized_rfm(analytics(spark, tables_dir).rfm_scores)
 
 
 def _segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     a = analytics(spark, tables_dir)
     return clustering.standardized_rfm(a.rfm_scores).join(a.rfm_segments.select("customer_id", "segment"), "customer_id")
 
 
 def silhouette_of_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.silhouette(_segment_points(spark, tables_dir), ["segment"]).select(
         "n_customers", "n_labels", "silhouette"
     )
 
 
 def silhouette_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.silhouette(_segment_points(spark, tables_dir), ["segment"], ESTIMATE_ANCHORS).select(
         "n_customers", "n_labels", "silhouette"
     )
 
 
 def _segmentation(spark: SparkSession, tables_dir: str):
-    from ledgerlens.operators import clustering
-
     a = analytics(spark, tables_dir)
     scaled = a._keep(clustering.standardized_rfm(a.rfm_scores))
     diagnostics, centroids = clustering.kmeans_diagnostics(scaled)
@@ -431,8 +368,6 @@ def kmeans_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.best_k(_segmentation(spark, tables_dir)[0])
 
 
@@ -441,23 +376,24 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.cluster_profile(_segmentation(spark, tables_dir)[1])
 
 
 def segment_cluster_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.operators import clustering
-
     return clustering.segment_cluster_crosstab(_segmentation(spark, tables_dir)[1])
 
 
 def segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster profile of the best k, with k and its silhouette on every row."""
-    from ledgerlens.operators import clustering
-
     diagnostics, assigned = _segmentation(spark, tables_dir)
-    chosen = clustering.best_k(diagnostics).select("k", "silhouette")
-    return clustering.cluster_profile(assigned).join(chosen.hint("broadcast"), how="cross").select(
-        "k", "silhouette", "kmeans_cluster", "customers", "avg_recency", "avg_frequency", "avg_monetary", "revenue"
+    chosen = clustering.best_k(diagnostics)
+    return clustering.cluster_profile(assigned).select(
+        chosen.select("k").scalar().alias("k"),
+        chosen.select("silhouette").scalar().alias("silhouette"),
+        "kmeans_cluster",
+        "customers",
+        "avg_recency",
+        "avg_frequency",
+        "avg_monetary",
+        "revenue",
     )
