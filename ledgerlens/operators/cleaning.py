@@ -194,3 +194,28 @@ def clean_kpis(clean: DataFrame) -> DataFrame:
 def snapshot_date(clean: DataFrame) -> DataFrame:
     """The analysis date: the latest clean invoice time, as one row ``snapshot``."""
     return clean.agg(F.max("invoice_date").alias("snapshot"))
+
+
+def clean_checks_from_invoice_months(inv: DataFrame) -> DataFrame:
+    """:func:`clean_checks` computed from per-(customer, invoice, month) aggregates."""
+    return inv.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_distinct("invoice").alias("n_invoices"),
+        F.min("first_ts").alias("first_invoice_date"),
+        F.max("last_ts").alias("last_invoice_date"),
+        round_decimal_half_up(F.sum("revenue"), 2).alias("total_revenue"),
+        F.coalesce(F.sum("n_negative"), F.lit(0)).cast("long").alias("negative_revenue_rows"),
+        F.coalesce(F.sum("n_non_positive"), F.lit(0)).cast("long").alias("non_positive_revenue_rows"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("n_lines"))), F.lit(0))
+        .cast("long")
+        .alias("null_customer_rows"),
+    )
+
+
+def clean_kpis_from_invoice_months(inv: DataFrame) -> DataFrame:
+    """:func:`clean_kpis` computed from per-(customer, invoice, month) aggregates."""
+    return inv.agg(
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.coalesce(round_decimal_half_up(F.sum("revenue"), 2), F.lit(0.0)).alias("total_revenue"),
+    )

@@ -15,6 +15,11 @@ def monthly_activity(clean: DataFrame) -> DataFrame:
     return clean.select("customer_id", month_start(F.col("invoice_date")).alias("activity_month")).distinct()
 
 
+def monthly_activity_from_invoice_months(inv: DataFrame) -> DataFrame:
+    """:func:`monthly_activity` computed from per-(customer, invoice, month) aggregates."""
+    return inv.select("customer_id", F.col("month").alias("activity_month")).distinct()
+
+
 def customer_cohorts(base: DataFrame) -> DataFrame:
     """Each customer's acquisition month and the size of that cohort.
 

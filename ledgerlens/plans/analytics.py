@@ -3,7 +3,8 @@
 ``CustomerAnalytics`` wires the operators in dependency order:
 
     raw -> flagged -> removed_rows_summary, clean
-    clean -> customer_base -> rfm_scores -> rfm_segments -> summaries
+    clean -> invoice_months (one scan) -> customer_base, monthly activity, checks
+    customer_base -> rfm_scores -> rfm_segments -> summaries
     customer_base -> revenue_concentration -> summary, Pareto curve
     clean + customer_base -> cohort_retention -> survival -> multipliers
     segments + customer_base + multipliers -> customer_clv -> targets, KPIs
@@ -86,13 +87,22 @@ class CustomerAnalytics:
     def kept_removed_totals(self) -> DataFrame:
         return cleaning.kept_removed_totals(self.removed_rows_summary)
 
+    @cached_property
+    def invoice_months(self) -> DataFrame:
+        """Per (customer, invoice, month) aggregates of the clean log, persisted.
+
+        The only scan of the clean log in the graph: customer totals, monthly
+        activity, checks and KPIs all derive from it.
+        """
+        return self._keep(customers.invoice_months(self.clean))
+
     @cached_property
     def clean_checks(self) -> DataFrame:
-        return cleaning.clean_checks(self.clean)
+        return cleaning.clean_checks_from_invoice_months(self.invoice_months)
 
     @cached_property
     def clean_kpis(self) -> DataFrame:
-        return cleaning.clean_kpis(self.clean)
+        return cleaning.clean_kpis_from_invoice_months(self.invoice_months)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -107,7 +117,7 @@ class CustomerAnalytics:
     @cached_property
     def customer_totals(self) -> DataFrame:
         """Per-customer aggregates of the clean log, persisted: the snapshot and the base both read them."""
-        return self._keep(customers.customer_totals(self.clean))
+        return self._keep(customers.totals_from_invoice_months(self.invoice_months))
 
     @cached_property
     def customer_base(self) -> DataFrame:
@@ -141,7 +151,7 @@ class CustomerAnalytics:
     # cohorts
     @cached_property
     def monthly_activity(self) -> DataFrame:
-        return cohorts.monthly_activity(self.clean)
+        return cohorts.monthly_activity_from_invoice_months(self.invoice_months)
 
     @cached_property
     def customer_cohorts(self) -> DataFrame:
