@@ -172,11 +172,12 @@ class CustomerAnalytics:
     # value projection
     @cached_property
     def survival_curve(self) -> DataFrame:
-        return clv.survival_curve(self.cohort_retention)
+        return self._keep(clv.survival_curve(self.cohort_retention))
 
     @cached_property
     def retention_multipliers(self) -> DataFrame:
-        return clv.retention_multipliers(self.survival_curve, self.value_rules.horizon_months)
+        """One row per month of age; persisted because the projection reads it twice."""
+        return self._keep(clv.retention_multipliers(self.survival_curve, self.value_rules.horizon_months))
 
     @cached_property
     def customer_segments(self) -> DataFrame:
