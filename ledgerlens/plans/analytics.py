@@ -111,7 +111,8 @@ class CustomerAnalytics:
 
     @cached_property
     def snapshot_from_log(self) -> DataFrame:
-        return cleaning.snapshot_date(self.clean)
+        """The latest clean invoice time, from the per-invoice aggregate (no extra scan)."""
+        return self.invoice_months.agg(F.max("last_ts").alias("snapshot"))
 
     # customers and RFM
     @cached_property

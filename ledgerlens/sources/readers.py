@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parsing
+from ledgerlens.sources import storage
 from ledgerlens.schema import RAW_COLUMNS, RAW_NAMES, TEXT_COLUMNS
 
 
@@ -90,10 +91,7 @@ def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    return storage.exists(spark, path)
 
 
 def load_transactions(spark: SparkSession, path: str, fallback: str | None = None) -> DataFrame:
