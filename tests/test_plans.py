@@ -15,6 +15,8 @@ def test_customer_base_pushes_cleaning_into_the_scan(spark, small_dir):
     from ledgerlens.operators import cleaning, customers
     from ledgerlens.sources.readers import read_invoice_lines
 
+    # Earlier tests may have cached this very plan; read the scan, not the cache.
+    spark.catalog.clearCache()
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     inv = customers.invoice_months(cleaning.clean_log(read_invoice_lines(spark, small_dir)))
     executed = plan_text(inv)
