@@ -113,13 +113,7 @@ def write_dashboard_exports(a: CustomerAnalytics, root: str) -> DataFrame:
     counts = []
     for name, df in dashboard_tables(a).items():
         out = f"{version}/{name}"
-        (
-            (df if name == "pareto_curve" else df.coalesce(1))
-            .write.mode("errorifexists")
-            .option("header", True)
-            .option("timestampNTZFormat", writers.TIMESTAMP_FORMAT)
-            .csv(out)
-        )
+        writers.csv_writer((df if name == "pareto_curve" else df.coalesce(1)).write.mode("errorifexists")).csv(out)
         n = spark.read.option("header", True).csv(out).count()
         counts.append((name, n))
     schema = T.StructType([T.StructField("export_name", T.StringType()), T.StructField("n_rows", T.LongType())])

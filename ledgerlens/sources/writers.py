@@ -52,14 +52,19 @@ def write_csv_version(df: DataFrame, root: str, single_file: bool = False) -> st
     """
     out = f"{root.rstrip('/')}/{storage.run_id()}"
     data = df.coalesce(1) if single_file else df
-    (
-        data.write.mode("errorifexists")
-        .option("header", True)
+    csv_writer(data.write.mode("errorifexists")).csv(out)
+    return out
+
+
+def csv_writer(writer):
+    """Header CSV options: quotes escaped by doubling, text kept exactly (no trimming)."""
+    return (
+        writer.option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("escape", '"')
-        .csv(out)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
-    return out
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

@@ -69,3 +69,20 @@ def test_fallback_reads_the_other_location(spark, small_dir, scratch):
     got = load_transactions(spark, f"{scratch}/missing.parquet", fallback=csv_path)
     assert got.count() == 50
     assert got.schema["quantity"].dataType.simpleString() == "bigint"
+
+
+def test_csv_round_trip_keeps_quotes_and_line_breaks(spark, mid_dir, scratch):
+    from ledgerlens.sources.readers import parse_text_log, read_csv_log
+    from ledgerlens.sources.writers import csv_writer
+
+    text = spark.read.parquet(f"{mid_dir}/invoice_feed.parquet").drop("batch_no")
+    assert text.where(F.col("description").contains("\n")).count() > 0
+    path = f"{scratch}/feed_csv"
+    csv_writer(text.write).csv(path)
+    got = sorted(map(tuple, read_csv_log(spark, path).collect()), key=repr)
+    want = sorted(map(tuple, parse_text_log(text).collect()), key=repr)
+    # A CSV cannot tell an empty text from a missing one; compare with both as missing.
+    def norm(rows):
+        return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
+
+    assert norm(got) == norm(want)
