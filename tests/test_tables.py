@@ -86,3 +86,25 @@ def test_csv_round_trip_keeps_quotes_and_line_breaks(spark, mid_dir, scratch):
         return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
 
     assert norm(got) == norm(want)
+
+
+def test_results_do_not_depend_on_partitions_or_time_zone(spark, small_dir, monkeypatch):
+    from ledgerlens.operators import ranking
+
+    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 10)
+    names = ["rfm_scores", "revenue_concentration", "cohort_retention", "describe_customers", "customer_clv"]
+
+    def run():
+        return {n: sorted(map(tuple, getattr(q, n)(spark, small_dir).collect()), key=repr) for n in names}
+
+    before = run()
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+    assert before == after
