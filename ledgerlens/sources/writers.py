@@ -85,3 +85,34 @@ def read_csv_version(spark: SparkSession, path: str, schema) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as Parquet into a new ``attempt=<id>`` folder under ``folder``.
+
+    Used for per-micro-batch outputs: a replayed micro-batch writes a second
+    attempt with the same content instead of removing the first.
+    """
+    out = f"{folder.rstrip('/')}/attempt={storage.run_id()}"
+    df.write.mode("errorifexists").parquet(out)
+    return out
+
+
+def finished_attempts(spark: SparkSession, root: str) -> list[str]:
+    """One finished attempt folder per epoch folder under ``root`` (the earliest)."""
+    paths = []
+    for epoch_dir in storage.list_dirs(spark, root):
+        for attempt in storage.list_dirs(spark, f"{root.rstrip('/')}/{epoch_dir}"):
+            path = f"{root.rstrip('/')}/{epoch_dir}/{attempt}"
+            if storage.is_complete(spark, path):
+                paths.append(path)
+                break
+    return paths
+
+
+def read_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """All epochs under ``root``, one attempt each; epoch folders become a column."""
+    paths = finished_attempts(spark, root)
+    if not paths:
+        return None
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")

@@ -4,6 +4,9 @@ Layout under ``root``:
 
     history/               the invoice log before any delivery (written once)
     deliveries/epoch=N/    the text rows of micro-batch N, as delivered
+
+(each epoch folder holds one ``attempt=<id>`` folder per write of that
+micro-batch; readers take one finished attempt per epoch)
     invoices/epoch=N/      per (invoice, customer) summaries of clean lines: first and
                            last time, lines, exact revenue, and the delivery number
                            (``batch_no``; 0 for history, epoch -1); a touched invoice
@@ -20,8 +23,8 @@ A micro-batch reads only its own rows and the invoice summaries (one row
 per invoice and customer, far fewer than lines): the new versions of its
 invoices come from the delivery itself, and only customers whose invoices
 it touched are recomputed.  A replayed micro-batch reads the summaries of
-earlier epochs and rewrites its own epoch folders with the same content,
-so nothing is counted twice.
+earlier epochs and writes its epoch again, as a new attempt with the same
+content; readers take one attempt per epoch, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -29,14 +32,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import day_diff, exact_money
 from ledgerlens.functions.numeric import MONEY_TYPE
 from ledgerlens.operators import cleaning, customers, feed
 from ledgerlens.schema import FEED_TEXT_SCHEMA, RAW_SCHEMA
-from ledgerlens.sources import storage, writers
+from ledgerlens.sources import writers
 from ledgerlens.sources.readers import read_parquet_log
 from ledgerlens.streaming.feed_stream import delivery_stream
 
@@ -69,11 +71,10 @@ def customer_rows(clean: DataFrame) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/deliveries"
-    schema = T.StructType(FEED_TEXT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).drop("epoch")
-    return spark.read.schema(schema).parquet(path).drop("epoch")
+    rows = writers.read_attempts(spark, f"{root}/deliveries")
+    if rows is None:
+        return spark.createDataFrame([], FEED_TEXT_SCHEMA)
+    return rows.select(*FEED_TEXT_SCHEMA.names)
 
 
 def current_log(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def invoice_summaries(clean: DataFrame) -> DataFrame:
 
 def _current_summaries(spark: SparkSession, root: str, through_epoch: int) -> DataFrame:
     """Each invoice's rows of its highest (delivery, epoch) up to ``through_epoch``."""
-    rows = spark.read.parquet(f"{root}/invoices").where(F.col("epoch") <= through_epoch)
+    rows = writers.read_attempts(spark, f"{root}/invoices").where(F.col("epoch") <= through_epoch)
     newest = Window.partitionBy("invoice").orderBy(F.desc("batch_no"), F.desc("epoch"))
     return (
         rows.withColumn("__v", F.dense_rank().over(newest))
@@ -128,10 +129,11 @@ def init_store(spark: SparkSession, root: str, history: DataFrame) -> None:
     writers.write_once(history, f"{root}/history")
     stored = read_parquet_log(spark, f"{root}/history").withColumn("batch_no", F.lit(0).cast("long"))
     clean = cleaning.transactions_clean(cleaning.flag_transactions(stored), lead=("batch_no",))
-    writers.write_once(invoice_summaries(clean), f"{root}/invoices/epoch=-1")
-    summaries = spark.read.parquet(f"{root}/invoices/epoch=-1")
+    writers.write_once(invoice_summaries(clean), f"{root}/invoices/epoch=-1/attempt=0")
+    summaries = spark.read.parquet(f"{root}/invoices/epoch=-1/attempt=0")
     writers.write_once(
-        _customers_from_summaries(summaries).withColumn("removed", F.lit(False)), f"{root}/customers/epoch=-1"
+        _customers_from_summaries(summaries).withColumn("removed", F.lit(False)),
+        f"{root}/customers/epoch=-1/attempt=0",
     )
 
 
@@ -139,7 +141,7 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
     """Store one micro-batch of delivered text rows and upsert the customers it touches."""
     batch = delivery.select(*FEED_TEXT_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch.write.mode("overwrite").parquet(f"{root}/deliveries/epoch={epoch}")
+        writers.write_attempt(batch, f"{root}/deliveries/epoch={epoch}")
         latest = feed.latest_deliveries(batch)
         lines = feed.merge_deliveries(spark.createDataFrame([], RAW_SCHEMA), batch)
         new = invoice_summaries(cleaning.transactions_clean(cleaning.flag_transactions(lines), lead=("batch_no",)))
@@ -153,7 +155,7 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
             F.col("__latest").cast("long").alias("batch_no"),
         )
         previous = _current_summaries(spark, root, epoch - 1).join(latest.select("invoice"), "invoice", "left_semi")
-        new.unionByName(gone).write.mode("overwrite").parquet(f"{root}/invoices/epoch={epoch}")
+        writers.write_attempt(new.unionByName(gone), f"{root}/invoices/epoch={epoch}")
         affected = (
             previous.select("customer_id")
             .unionByName(new.select("customer_id"))
@@ -166,7 +168,7 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
             "customer_id", *[F.lit(None).cast(t).alias(c) for c, t in _TYPES.items()]
         )
         out = rows.withColumn("removed", F.lit(False)).unionByName(tombstones.withColumn("removed", F.lit(True)))
-        out.write.mode("overwrite").parquet(f"{root}/customers/epoch={epoch}")
+        writers.write_attempt(out, f"{root}/customers/epoch={epoch}")
     finally:
         batch.unpersist()
 
@@ -188,7 +190,7 @@ def start_delivery_upsert(spark: SparkSession, landing: str, root: str, checkpoi
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customer table: each customer's newest row, removed customers left out."""
-    rows = spark.read.parquet(f"{root}/customers")
+    rows = writers.read_attempts(spark, f"{root}/customers")
     newest = Window.partitionBy("customer_id").orderBy(F.desc("epoch"))
     return (
         rows.withColumn("__rank", F.row_number().over(newest))

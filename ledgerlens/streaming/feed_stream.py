@@ -12,8 +12,8 @@ read them as a stream, oldest file first, one file per micro-batch:
   of lines, distinct invoices, distinct customers and exact revenue.  State
   is kept in the checkpoint; each micro-batch writes the updated keys to a
   folder named by its batch id, and readers take each key's newest row.  A
-  replayed micro-batch writes the same rows again, so the result is
-  unchanged.
+  replayed micro-batch writes the same rows again as a second attempt, and
+  readers take one attempt per batch, so the result is unchanged.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions import exact_sum
 from ledgerlens.operators import feed
 from ledgerlens.schema import FEED_TEXT_SCHEMA
+from ledgerlens.sources import writers
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -74,11 +75,7 @@ def start_daily_revenue(
     """Start the daily-revenue stream; each micro-batch writes its updated keys under ``out_dir``."""
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        (
-            updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
-        )
+        writers.write_attempt(updates, f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     clean = feed.feed_clean_rows(delivery_stream(spark, landing))
     writer = (
@@ -93,7 +90,7 @@ def start_daily_revenue(
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily revenue table: each key's row from its newest micro-batch."""
-    rows = spark.read.parquet(out_dir)
+    rows = writers.read_attempts(spark, out_dir)
     newest = Window.partitionBy("invoice_day", "country").orderBy(F.desc("batch_id"))
     return (
         rows.withColumn("__rank", F.row_number().over(newest))
