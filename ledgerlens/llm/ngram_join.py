@@ -228,6 +228,8 @@ def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fract
 def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for every row.
 
+    Two more columns help to find rows again: ``text_key``, a hash of the
+    text, and ``group``, equal for all linked documents and null without words.
     A document without words has no n-grams and links with nothing, not even
     with another empty one.  Rows that repeat a doc_id count as documents of
     their own that share the id.  A null id never names a component, unless
@@ -287,9 +289,36 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     # Only classes in a component need a name other than their own.
     named = linked.join(classes, F.col("class") == F.col("node")).select("class", "component", "first_id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    names = named.join(smallest, "component").select("class", "linked_id")
+    names = named.join(smallest, "component").select("class", "component", "linked_id")
     return (
-        sketches.select("doc_id", "n_shingles", "class")
+        sketches.select("doc_id", "n_shingles", "class", "text_key")
         .join(classes.select("class", "first_id").join(names, "class", "left"), "class", "left")
-        .select("doc_id", "n_shingles", F.coalesce("linked_id", "first_id", "doc_id").alias("component_id"))
+        .select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("linked_id", "first_id", "doc_id").alias("component_id"),
+            "text_key",
+            F.coalesce("component", "class").alias("group"),
+        )
     )
+
+
+def one_per_group(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with only the document of smallest doc_id from each group of linked documents.
+
+    All columns stay.  Documents without words stay; of rows that are equal in
+    doc_id and text, one stays.
+    """
+    found = stored(gram_components(docs, n, threshold).where("group is not null"), "ngram-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    groups = found.groupBy("group").agg(F.min(order).alias("stays"), F.count("*").alias("n")).where("n > 1")
+    gone = stored(
+        found.join(groups, "group").where(order != F.col("stays")).select(F.col("doc_id").alias("gone_id"), "text_key").distinct(),
+        "ngram-gone",
+    )
+    few = F.broadcast(gone) if gone.count() <= BROADCAST_MEMBERS else gone
+    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("gone_id"))) & (key == F.col("text_key"))
+    kept = docs.join(few, same, "left_anti")
+    repeated = found.groupBy("doc_id", "text_key").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

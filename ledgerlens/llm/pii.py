@@ -27,11 +27,12 @@ KINDS = (*BASE_KINDS, "iban", "national_phone")
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# After the first character, a look behind it makes sure that no search starts inside a run.
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
-NATIONAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?(?:[ -][0-9]{2,4}){2,3}+(?![0-9A-Za-z-])")
+IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+NATIONAL_PHONE = re.compile(r"[(0-9](?<![0-9A-Za-z+.-].)[0-9]{1,4}\)?(?:[ -][0-9]{2,4}){2,3}+(?![0-9A-Za-z-])")
 
 THRESHOLD = 0.6
 BASE_SCORE = {"iban": 0.3, "national_phone": 0.3}

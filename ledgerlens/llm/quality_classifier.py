@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.llm import pu_learning
 from ledgerlens.llm.batches import slices
-from ledgerlens.llm.training_sample import draw, score_texts
+from ledgerlens.llm.training_sample import draw, rows_by_score, score_texts
 
 THRESHOLD = 0.7
 QUANTILES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.85, 0.9, 0.95, 0.98, 0.99)
@@ -82,22 +82,32 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality
     return QualityModel(edges, np.split(weights[:-1], first[1:-1]), float(weights[-1]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.7) for every row's whole text.
-
-    A null or empty text has all shares 0 and is scored like any other.
-    Repeated rows and null ids give a row each; an empty table gives an empty
-    result.  No other column is read.
-    """
+def scorer_of(model: QualityModel):
+    """A function that makes the scoring function of a task."""
 
     def make_scorer():
         def scorer(texts: list[str]) -> np.ndarray:
             z = np.full(len(texts), model.bias)
-            if model.edges:
+            if model.edges and texts:
                 at = ranges(np.array([measures(t) for t in texts]), model.edges)
                 z += sum(w[at[:, i]] for i, w in enumerate(model.weights))
             return pu_learning.sigmoid(z)
 
         return scorer
 
-    return score_texts(docs, make_scorer, THRESHOLD)
+    return make_scorer
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.7) for every row's whole text.
+
+    A null or empty text has all shares 0 and is scored like any other.
+    Repeated rows and null ids give a row each; an empty table gives an empty
+    result.  No other column is read.
+    """
+    return score_texts(docs, scorer_of(model), THRESHOLD)
+
+
+def only_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` predicts to be good."""
+    return rows_by_score(docs, scorer_of(model), lambda score: score >= THRESHOLD)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     bpe,
+    embedding_dedup,
+    lm_scoring,
     ngram_join,
     packing,
     pii,
     quality_classifier,
+    quality_rules,
     token_store,
     toxicity,
 )
@@ -53,7 +56,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their word trigrams."""
-    return ngram_join.gram_components(table(spark, tables_dir, "documents"), n=3, threshold=0.9)
+    found = ngram_join.gram_components(table(spark, tables_dir, "documents"), n=3, threshold=0.9)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +79,19 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document lies in the token files written from all documents."""
     return token_store.token_index(table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return embedding_dedup.cosine_components(table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the other documents."""
+    docs = table(spark, tables_dir, "documents")
+    return lm_scoring.score_texts(docs, lm_scoring.train(docs))
+
+
+def rule_based_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return quality_rules.judge_quality(table(spark, tables_dir, "documents"))

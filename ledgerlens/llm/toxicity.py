@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import pu_learning
 from ledgerlens.llm.batches import slices, stored
-from ledgerlens.llm.training_sample import draw, score_texts
+from ledgerlens.llm.training_sample import draw, rows_by_score, score_texts
 
 THRESHOLD = 0.3
 MAX_FEATURES = 1_024
@@ -108,13 +108,8 @@ class WordHits(dict):
         return hits
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.3) for every row's whole text.
-
-    A null or empty text holds no telling word, so it gets the score of the
-    bias.  Repeated rows and null ids give a row each; an empty table gives
-    an empty result.  No other column is read.
-    """
+def scorer_of(model: ToxicityModel):
+    """A function that makes the scoring function of a task."""
 
     def make_scorer():
         hits = WordHits(model.weights)
@@ -131,4 +126,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         return scorer
 
-    return score_texts(docs, make_scorer, THRESHOLD)
+    return make_scorer
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.3) for every row's whole text.
+
+    A null or empty text holds no telling word, so it gets the score of the
+    bias.  Repeated rows and null ids give a row each; an empty table gives
+    an empty result.  No other column is read.
+    """
+    return score_texts(docs, scorer_of(model), THRESHOLD)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_toxicity` does not predict to be toxic."""
+    return rows_by_score(docs, scorer_of(model), lambda score: score < THRESHOLD)

@@ -78,3 +78,16 @@ def score_texts(docs: DataFrame, make_scorer, threshold: float) -> DataFrame:
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def rows_by_score(docs: DataFrame, make_scorer, accepts) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a score that ``accepts`` takes."""
+    at = docs.columns.index("text")
+
+    def run(batches):
+        scorer = make_scorer()
+        for b in slices(batches):
+            scores = scorer([t or "" for t in b.column(at).to_pylist()])
+            yield b.filter(pa.array([bool(accepts(s)) for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
