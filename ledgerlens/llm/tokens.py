@@ -15,7 +15,8 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import compress
+from operator import not_
 
 # Spark runs one task per core, so the library must not start threads of its own.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -23,8 +24,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 # Chunks in one generation of a Python worker's cache.  A full generation is kept until the next
-# one is full, and chunks still in use move on, so the cache holds at most twice as many (150 MB).
-CACHE_CHUNKS = 350_000
+# one is full, and chunks still in use move on, so the cache holds at most twice as many (250 MB).
+CACHE_CHUNKS = 600_000
+MARKS = [".", ",", ";", ":", "!", "?"]
 LONG_RUN = re.compile(r"\s\s\s|\s\s\Z")
 
 
@@ -34,41 +36,54 @@ def starts_inside_run(chunk: str) -> bool:
     return not rest or rest[0].isspace()
 
 
+def ends_in_mark(chunk: str) -> bool:
+    """True for a letter and one mark at the end, which are always cut apart."""
+    return chunk[-1:] in MARKS and chunk[-2:-1].isalpha() and not starts_inside_run(chunk)
+
+
 class ChunkCache:
     """Encodes texts to little-endian 32-bit ids; ``encode_many`` does the real encoding."""
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
         self.encode_many = encode_many
+        self.marks = dict(zip(MARKS, encode_many(MARKS), strict=True))
         self.chunks: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.chunks) > CACHE_CHUNKS:
-            self.earlier, self.chunks = self.chunks, {}
+    def learn(self, missing: set[str]) -> None:
+        """Add chunks to the cache, from its earlier generation or by encoding them."""
         known = self.chunks
-        # A chunk led by a space is kept without it; one led by a line break keeps the break.
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        heads = [p[0] for p in split]
-        missing: set[str] = set()
-        for parts in split:
-            del parts[0]
-            missing.update(filterfalse(known.__contains__, parts))
         still_used = missing & self.earlier.keys()
         known.update((c, self.earlier[c]) for c in still_used)
-        missing -= still_used
-        doubtful = set(filter(starts_inside_run, missing))
-        if doubtful:
-            for i, text in enumerate(texts):
-                if not doubtful.isdisjoint(split[i]) and LONG_RUN.search(text):
-                    heads[i], split[i] = text, []
+        missing = missing - still_used
+        marked = list(filter(ends_in_mark, missing))
+        missing.difference_update(marked)
+        missing.update(stem for c in marked if (stem := c[:-1]) not in known)
         new = list(missing)
         led = [c if c[:1] == "\n" else " " + c for c in new]
         known.update(zip(new, self.encode_many(led), strict=True))
-        whole = self.encode_many(heads)
-        out = [h + b"".join(map(known.__getitem__, p)) for h, p in zip(whole, split, strict=True)]
+        known.update((c, known[c[:-1]] + self.marks[c[-1]]) for c in marked)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.chunks) > CACHE_CHUNKS:
+            self.earlier, self.chunks = self.chunks, {}
+        # A chunk led by a space is kept without it; one led by a line break keeps the break.
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        heads = [p.pop(0) for p in split]
+        found = [list(map(self.chunks.get, p)) for p in split]
+        gaps = [list(compress(range(len(f)), map(not_, f))) for f in found]
+        missing = {p[i] for p, gap in zip(split, gaps, strict=True) for i in gap}
+        doubtful = set(filter(starts_inside_run, missing))
+        for i, text in enumerate(texts) if doubtful else ():
+            if not doubtful.isdisjoint(split[i]) and LONG_RUN.search(text):
+                heads[i], found[i], gaps[i] = text, [], []
+        self.learn(missing)
+        for parts, f, gap in zip(split, found, gaps, strict=True):
+            for i in gap:
+                f[i] = self.chunks[parts[i]]
         for chunk in doubtful:  # looked at again in the next texts
-            del known[chunk]
-        return out
+            del self.chunks[chunk]
+        return [h + b"".join(f) for h, f in zip(self.encode_many(heads), found, strict=True)]
 
 
 class LibraryEncoder:

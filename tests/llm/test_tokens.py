@@ -15,7 +15,7 @@ from tests.llm.conftest import ODD_ROWS
 
 TEXTS = [
     "", " ", "  ", "a  b", "a\nb", "a\n\nb", "a\n\n\nb\n", "x \n y", "\n", "end\n", "end\n\n", " lead", "don't we'll",
-    "<|endoftext|>", "a <|endoftext|>b<|endoftext|>", "aaaaaaaaaaaaaaaa", "日本語 テスト", "١٢٣ ½ Ⅷ", "a  b", "\ttab\x1f x",
+    "<|endoftext|>", "a <|endoftext|>b<|endoftext|>", "aaaaaaaaaaaaaaaa", "日本語 テスト", "١٢٣ ½ Ⅷ", "a  b", "\ttab\x1f x", "a \tb.", "a\t \tb", "a. B, c",
 ]
 
 
