@@ -9,7 +9,8 @@ the Jaccard similarity of their sets reaches a threshold.  No link is lost:
    one part in which both sets are the same, so linked sets share a part key.
    (A few parts more make up for parts that are empty.  A set with too many
    empty parts is cut again under another seed, and so is every set it could
-   match.)  Connected candidates form a family.
+   match.)  The first cut leaves out n-grams of common passages, which would
+   make strangers candidates.  Connected candidates form a family.
 3. Families are compared in tiles of bounded size.  A large family is split
    into bands of set size, since linked sets have similar sizes, and a large
    band into blocks.  Inside a tile, hashed bitmap signatures bound
@@ -40,6 +41,9 @@ TILE_SETS = 4_000
 CACHE_WORDS = 500_000
 # Most times that a set is cut anew; each time leaves too many empty parts with a small probability only.
 SEEDS = 64
+# N-grams found this often among so many documents count as common.  This steers which sets are
+# compared in vain; it does not affect which links are found.
+COMMON_SAMPLE, COMMON_TIMES = 10_000, 3
 # Family members up to which their ids are broadcast to find their texts (a few dozen MB).
 BROADCAST_MEMBERS = 1_000_000
 ODD = 0x9E3779B97F4A7C15
@@ -112,18 +116,20 @@ class Bands:
             self.cache[band] = differ + 1 + spare, spare
         return self.cache[band]
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
+    def keys(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Hashes of the non-empty parts, for each band and seed that the set takes part in."""
         out = []
+        rare = grams[~np.isin(grams, common)] if len(common) else grams
         for band in self.bands(len(grams)):
             n, spare = self.parts(band)
             for seed in range(SEEDS):
                 # Parts are ranges of the hash values, so each is a run of the sorted values.
-                values = np.sort(mixed(grams, seed)) if seed else grams
+                values = np.sort(mixed(grams, seed)) if seed else rare
                 part = ((values >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-                starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-                sums = np.add.reduceat(mixed(values), starts)
-                out.append(mixed(sums + part[starts], band * SEEDS + seed))
+                starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
+                if len(starts):
+                    sums = np.add.reduceat(mixed(values), starts)
+                    out.append(mixed(sums + part[starts], band * SEEDS + seed))
                 if n - len(starts) <= spare:
                     break
         return np.concatenate(out)
@@ -225,6 +231,24 @@ def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fract
     return grams.join(tiles, "class").groupBy("tile").applyInPandas(compared, "a long, b long")
 
 
+def common_grams(source: DataFrame, n: int) -> np.ndarray:
+    """N-grams that recur in a bounded sample of documents, drawn by a hash of the text."""
+    total = source.count()
+    share = min(1.0, COMMON_SAMPLE / max(1, total))
+    sample = source.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+
+    def counted(batches):
+        hashes = WordHashes()
+        for b in slices(batches):
+            sets = [gram_set(t, n, hashes) for t in b.column("text").to_pylist()]
+            grams, times = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times.astype(np.int64))], ["gram", "n"])
+
+    counts = sample.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= COMMON_TIMES).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
+
+
 def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for every row.
 
@@ -238,36 +262,48 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     limit = Fraction(str(threshold))
     source = id_and_text(docs)
 
+    common = common_grams(source, n)
+
+    def class_of(grams: np.ndarray) -> int | None:
+        return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
+
     def sketched(batches):
-        hashes, bands, seen = WordHashes(), Bands(limit), set()
+        hashes = WordHashes()
         for b in slices(batches):
             if len(hashes) > CACHE_WORDS:
                 hashes.clear()
             sets = [gram_set(t, n, hashes) for t in b.column("text").to_pylist()]
-            classes = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
-            # Copies have the same keys, so a task gives the keys of a class once.
-            keys = []
-            for s, c in zip(sets, classes, strict=True):
-                keys.append(None if c is None or c in seen else bands.keys(s).view(np.int64))
-                seen.add(c)
             yield pa.RecordBatch.from_arrays(
                 [
                     b.column("doc_id"),
                     b.column("text_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(classes, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(map(class_of, sets), pa.int64()),
                 ],
-                ["doc_id", "text_key", "n_shingles", "class", "keys"],
+                ["doc_id", "text_key", "n_shingles", "class"],
             )
 
+    def part_keys(batches):
+        hashes, bands, seen = WordHashes(), Bands(limit), {None}
+        for b in slices(batches):
+            if len(hashes) > CACHE_WORDS:
+                hashes.clear()
+            for text in b.column("text").to_pylist():
+                grams = gram_set(text, n, hashes)
+                # Copies have the same keys, so a task gives the keys of a class once.
+                if (name := class_of(grams)) not in seen:
+                    seen.add(name)
+                    keys = bands.keys(grams, common).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), name)), pa.array(keys)], ["class", "key"])
+
     sketches = stored(
         source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-            sketched, "doc_id long, text_key long, n_shingles long, class long, keys array<long>"
+            sketched, "doc_id long, text_key long, n_shingles long, class long"
         ),
         "ngram-sketches",
     )
-    keyed = sketches.select("class", F.explode("keys").alias("key")).repartition("key")
+    # Most keys occur once.  They are many, so they are computed from the texts and not stored.
+    keyed = source.select("text").mapInArrow(part_keys, "class long, key long").repartition("key")
     shared = keyed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
     candidates = keyed.join(shared, "key").where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
     families = connected_components(candidates, "ngram-families")

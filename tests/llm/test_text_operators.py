@@ -136,7 +136,8 @@ def test_linked_sets_always_share_a_part_key():
             b = np.unique(np.r_[a[gone:], rng.integers(0, 2**64, most - gone, np.uint64)])
             same = len(np.intersect1d(a, b))
             if same and 10 * same >= 8 * (len(a) + len(b) - same):
-                assert np.isin(bands.keys(a), bands.keys(b)).any(), (size, gone)
+                for common in (a[:0], a[::7], a):
+                    assert np.isin(bands.keys(a, common), bands.keys(b, common)).any(), (size, gone)
 
 
 def test_one_document_of_each_group_stays(make_docs):
