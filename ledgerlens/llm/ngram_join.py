@@ -79,6 +79,13 @@ def gram_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(grams)
 
 
+def contained(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
 class Bands:
     """Ranges of set size with the number of parts that linked sets need in each."""
 
@@ -119,7 +126,7 @@ class Bands:
     def keys(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Hashes of the non-empty parts, for each band and seed that the set takes part in."""
         out = []
-        rare = grams[~np.isin(grams, common)] if len(common) else grams
+        rare = grams[~contained(grams, common)]
         for band in self.bands(len(grams)):
             n, spare = self.parts(band)
             for seed in range(SEEDS):
@@ -172,8 +179,7 @@ def tile_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, i
             close = np.zeros(len(waiting), bool)
             for k in np.flatnonzero(possible).tolist():
                 a, b = sorted((sets[i], sets[waiting[k]]), key=len)
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                close[k] = np.count_nonzero(b[at] == a) >= needed[k]
+                close[k] = np.count_nonzero(contained(a, b)) >= needed[k]
             reached = waiting[close].tolist()
             links += [(i, j) for j in reached]
             frontier += reached
@@ -303,7 +309,11 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
         "ngram-sketches",
     )
     # Most keys occur once.  They are many, so they are computed from the texts and not stored.
-    keyed = source.select("text").mapInArrow(part_keys, "class long, key long").repartition("key")
+    # Saying that nothing is null gives both uses below one plan, so the shuffle is made once.
+    keyed = (
+        source.select("text").mapInArrow(part_keys, "class long, key long")
+        .where("class is not null and key is not null").repartition("key")
+    )
     shared = keyed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
     candidates = keyed.join(shared, "key").where("class <> least").select(F.col("class").alias("a"), F.col("least").alias("b"))
     families = connected_components(candidates, "ngram-families")
