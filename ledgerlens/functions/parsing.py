@@ -20,8 +20,8 @@ DAY_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def clean_text(col: Column) -> Column:
-    """Trimmed text, with empty text as NULL."""
-    t = F.trim(col)
+    """Text without surrounding white space, with empty text as NULL."""
+    t = F.btrim(col, F.lit(" \t\n\r\f\v"))
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 

@@ -187,7 +187,10 @@ def project_value(
     cols = customers.columns
     top_age = multipliers.agg(F.max("months_since_acquisition")).scalar()
     feats = value_features(customers, snapshot.select("snapshot").scalar())
-    with_feats = customers.withColumns(feats).withColumn("__age", F.least(F.col("age_months"), top_age))
+    with_feats = customers.withColumns(feats).withColumn(
+        # A missing age has no multiplier; least() alone would take the top age.
+        "__age", F.when(F.col("age_months").isNotNull(), F.least(F.col("age_months"), top_age))
+    )
     mults = multipliers.select(
         F.col("months_since_acquisition").alias("__age"),
         F.col("retention_multiplier").alias("retention_multiplier_12m"),

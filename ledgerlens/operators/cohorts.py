@@ -104,8 +104,16 @@ def mature_cohort_matrix(mature: DataFrame, months: int = R.MATURE_MONTHS) -> Da
     return wide.select("cohort", *[F.col(str(a)).cast("double").alias(f"m{a}") for a in ages]).orderBy("cohort")
 
 
-def cohort_matrix(retention: DataFrame, max_age: int = 24) -> DataFrame:
-    """All cohorts by ages 0..max_age, mean retention per cell; gaps are NULL."""
+def cohort_matrix(retention: DataFrame, max_age: int | None = None) -> DataFrame:
+    """All cohorts by ages 0..max_age, mean retention per cell; gaps are NULL.
+
+    The top age comes from the data unless given; a given one that would
+    leave out cells is refused.
+    """
+    top = retention.agg(F.max("months_since_acquisition")).first()[0] or 0
+    max_age = top if max_age is None else max_age
+    if top > max_age:
+        raise ValueError(f"ages up to {top} do not fit in a matrix up to {max_age}")
     ages = list(range(max_age + 1))
     wide = (
         retention.groupBy("cohort_month")

@@ -132,7 +132,7 @@ def mature_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.cohort_matrix(analytics(spark, tables_dir).cohort_retention)
+    return cohorts.cohort_matrix(analytics(spark, tables_dir).cohort_retention, max_age=24)
 
 
 def survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

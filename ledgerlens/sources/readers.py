@@ -37,6 +37,8 @@ def cast_to_raw(df: DataFrame) -> DataFrame:
 
 def read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet invoice log into the declared raw schema, keeping extra columns."""
+    # Tables cached from earlier files of the same path would give old results.
+    spark.catalog.refreshByPath(path)
     return cast_to_raw(spark.read.parquet(path))
 
 
@@ -107,7 +109,8 @@ def load_transactions(spark: SparkSession, path: str, fallback: str | None = Non
         chosen = fallback
     if chosen.rstrip("/").endswith(".parquet"):
         return read_parquet_log(spark, chosen)
-    return read_csv_log(spark, chosen)
+    text = read_csv_text(spark, chosen)
+    return parse_text_log(text, keep=tuple(c for c in text.columns if c not in RAW_NAMES))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

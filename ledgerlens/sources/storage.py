@@ -32,6 +32,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds files other than those of an unfinished write."""
+    fs, p = _hadoop_fs(spark, path)
+    return any(not str(s.getPath().getName()).startswith(("_", ".")) for s in fs.listStatus(p))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _hadoop_fs(spark, src)
     _, d = _hadoop_fs(spark, dst)
@@ -54,11 +60,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
+    # The configured folder itself: a session's own checkpoint folder below it changes every time.
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if current and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

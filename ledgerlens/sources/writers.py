@@ -22,8 +22,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a table is already there.  Returns True if written."""
     spark = df.sparkSession
-    if storage.exists(spark, path):
+    if storage.is_complete(spark, path):
         return False
+    if storage.exists(spark, path):
+        if storage.has_data(spark, path):
+            raise RuntimeError(f"{path} holds an unfinished table; move it away and run again")
+        df.write.format(fmt).mode("append").save(path)
+        return True
     staging = f"{path.rstrip('/')}.staging-{storage.run_id()}"
     df.write.format(fmt).mode("errorifexists").save(staging)
     if not storage.rename(spark, staging, path):
