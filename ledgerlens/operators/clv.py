@@ -55,6 +55,17 @@ def survival_curve(retention: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention_weighted(retention: DataFrame) -> DataFrame:
+    """Share of customers still buying by age, with cohorts weighted by size, beside the plain curve."""
+    ages = retention.groupBy(F.col("months_since_acquisition").cast("long").alias("months_since_acquisition")).agg(
+        F.count(F.lit(1)).alias("n_cohorts"),
+        F.sum("cohort_size").alias("cohort_customers"),
+        F.sum("active_customers").alias("active_customers"),
+    )
+    weighted = ages.withColumn("weighted_survival", F.col("active_customers") / F.col("cohort_customers"))
+    return weighted.join(survival_curve(retention), "months_since_acquisition").orderBy("months_since_acquisition")
+
+
 def dense_survival(curve: DataFrame) -> DataFrame:
     """The curve on every age 0..T, a missing or NULL age taking the nearest smaller age's value.
 

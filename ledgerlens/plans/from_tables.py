@@ -135,6 +135,10 @@ def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(analytics(spark, tables_dir).cohort_retention, max_age=24)
 
 
+def cohort_retention_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clv.cohort_retention_weighted(analytics(spark, tables_dir).cohort_retention)
+
+
 def survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics(spark, tables_dir).survival_curve
 

@@ -150,15 +150,15 @@ def test_large_tie_group_rank_matches_window(spark, monkeypatch):
     assert got == want
 
 
-def test_survival_and_multipliers(spark):
-    ret = spark.createDataFrame([(0, 100.0), (1, 50.0), (2, 25.0), (3, 25.0)], "months_since_acquisition long, retention_pct double")
-    curve = clv.survival_curve(ret)
-    assert curve.where("months_since_acquisition = 0").collect()[0]["survival"] == 1.0
-    m3 = {r[0]: r[1] for r in clv.retention_multipliers(curve, 3).collect()}
-    m2 = {r[0]: r[1] for r in clv.retention_multipliers(curve, 2).collect()}
-    assert m3[0] == pytest.approx(1.0) and m2[1] == pytest.approx(1.0)
-    assert m3[3] == pytest.approx(3.0)
-    assert all(v == 0.0 for v in (r[1] for r in clv.retention_multipliers(curve, 0).collect()))
+def small_curve(spark):
+    cells = [(0, 100.0), (1, 80.0), (2, 40.0), (3, 20.0)]
+    return clv.survival_curve(spark.createDataFrame(cells, "months_since_acquisition long, retention_pct double"))
+
+
+def test_multipliers_add_up_later_survival(spark):
+    three = {r[0]: r[1] for r in clv.retention_multipliers(small_curve(spark), 3).collect()}
+    # Age 0: 0.8 + 0.4 + 0.2; age 1: (0.4 + 0.2 + 0.2) / 0.8; the last age stays level.
+    assert (three[0], three[1], three[3]) == (pytest.approx(1.4), pytest.approx(1.0), pytest.approx(3.0))
 
 
 def test_curve_gap_is_filled_forward(spark):
@@ -167,29 +167,33 @@ def test_curve_gap_is_filled_forward(spark):
     assert mult[0] == pytest.approx(1.25)
 
 
-def test_value_projection_inline(spark):
-    # Two invented customers, as text dates.
-    rows = [
-        (1, "2020-01-01", "2020-03-01", 120.0, 60, 3, 200, "Can't Lose", 5),
-        (2, "2020-01-01", "2020-03-01", 90.0, 60, 2, 10, "Champions", 5),
-    ]
-    cust = spark.createDataFrame(
-        rows,
-        "customer_id long, first_order_date string, last_order_date string, total_revenue double,"
-        " tenure_days long, n_orders long, days_since_last_order long, segment string, m_score long",
-    ).withColumn("first_order_date", F.col("first_order_date").cast("timestamp_ntz"))
-    ret = spark.createDataFrame(
-        [(a, v) for a, v in enumerate([100.0, 50.0, 25.0, 25.0, 25.0])], "months_since_acquisition long, retention_pct double"
+def test_value_projection_worked_by_hand(spark):
+    # 487 days are 16 mean months, so the first customer spent 340 in 17 months: 20 a month.
+    customers = spark.createDataFrame(
+        [
+            (41, dt.datetime(2021, 3, 15), 340.0, 487, 9, 120, "Can't Lose", 5),
+            (52, dt.datetime(2022, 8, 30), 35.0, 0, 1, 21, "Champions", 4),
+            (63, None, 10.0, 0, 1, 300, "Can't Lose", 5),
+        ],
+        "customer_id long, first_order_date timestamp_ntz, total_revenue double, tenure_days long, n_orders long,"
+        " days_since_last_order long, segment string, m_score long",
+    ).withColumn("last_order_date", F.col("first_order_date"))
+    snapshot = spark.createDataFrame([(dt.datetime(2022, 9, 20),)], "snapshot timestamp_ntz")
+    out = clv.project_value(customers, clv.retention_multipliers(small_curve(spark), 3), snapshot)
+    columns = ("age_months", "projected_12m_value", "transparent_clv_12m", "revenue_at_stake")
+    got = {r["customer_id"]: tuple(r[c] for c in columns) for r in out.collect()}
+    # An unknown first order leaves age, projection and stake unknown.
+    assert got == {41: (18, 60.0, 400.0, 60.0), 52: (1, 35.0, 70.0, 0.0), 63: (None, None, None, None)}
+    assert tuple(clv.clv_summary(out.where("customer_id < 60")).first()) == (1, 60.0, 340.0, 120.0)
+
+
+def test_weighted_retention_counts_customers(spark):
+    cells = spark.createDataFrame(
+        [("a", 0, 10, 10, 100.0), ("b", 0, 90, 90, 100.0), ("a", 2, 10, 5, 50.0), ("b", 2, 90, 9, 10.0)],
+        "cohort_month string, months_since_acquisition long, cohort_size long, active_customers long, retention_pct double",
     )
-    mult = clv.retention_multipliers(clv.survival_curve(ret), 2)
-    snap = spark.createDataFrame([(dt.datetime(2020, 3, 31),)], "snapshot timestamp_ntz")
-    out = {r["customer_id"]: r for r in clv.project_value(cust, mult, snap, R.ValueRules(horizon_months=2)).collect()}
-    assert out[1]["age_months"] == 2 and out[1]["retention_multiplier_12m"] == pytest.approx(2.0)
-    assert (out[1]["projected_12m_value"], out[2]["projected_12m_value"]) == (80.77, 60.58)
-    assert (out[1]["transparent_clv_12m"], out[2]["transparent_clv_12m"]) == (200.77, 150.58)
-    assert (out[1]["revenue_at_stake"], out[2]["revenue_at_stake"]) == (80.77, 0.0)
-    summary = clv.clv_summary(clv.project_value(cust, mult, snap, R.ValueRules(horizon_months=2))).collect()[0]
-    assert tuple(summary) == (1, 80.77, 120.0, 200.0)
+    got = [tuple(r) for r in clv.cohort_retention_weighted(cells).collect()]
+    assert got == [(0, 2, 100, 100, 1.0, 1.0), (2, 2, 100, 14, 0.14, 0.3)]
 
 
 def test_missing_required_columns_are_refused(spark):
