@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import rules as R
 from ledgerlens.functions import (
+    exact_money,
     exact_sum,
     month_diff,
     round_decimal_half_even,
@@ -311,6 +312,28 @@ def risk_by_segment(clv: DataFrame) -> DataFrame:
     ).orderBy(F.desc("revenue_at_stake"), "segment")
 
 
+def backtest(projected: DataFrame, later: DataFrame) -> DataFrame:
+    """Projected against actual revenue, per segment and slipping flag.
+
+    ``projected`` is a value table made from the past alone, ``later`` the
+    clean lines since then.  A customer without later lines counts with
+    revenue 0; customers first seen later are left out.
+    """
+    spent = later.groupBy("customer_id").agg(exact_sum(F.col("revenue")).alias("spent"))
+    projection, actual = exact_money(F.col("projected_12m_value")), F.coalesce("spent", F.lit(0))
+    return (
+        projected.join(spent, "customer_id", "left")
+        .groupBy("segment", "is_slipping_high_value")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.count("spent").alias("returned_customers"),
+            F.sum(projection).cast("double").alias("projected_value"),
+            F.sum(actual).cast("double").alias("actual_value"),
+            (F.sum(F.abs(projection - actual)).cast("double") / F.count(F.lit(1))).alias("mean_abs_error"),
+        )
+    )
+
+
 def kpi_summary(clv_totals: DataFrame, clean_totals: DataFrame, concentration_summary: DataFrame) -> DataFrame:
     """One KPI row from three one-row results."""
     top10 = concentration_summary.agg(

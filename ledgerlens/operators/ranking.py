@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import decimal
 import functools
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,9 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import exact_money
 from ledgerlens.functions.numeric import MONEY_TYPE
 
-MAX_BUCKETS = 256
 SAMPLE_PER_BUCKET = 32
-SMALL_ROWS_PER_BUCKET = 200_000
 SAMPLE_SEED = 7
 
 
@@ -81,33 +78,21 @@ def _bucket_expr(splits: list[tuple], keys: list[SortKey]) -> Column:
     return search(0, len(splits))
 
 
-def _default_buckets(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        n = int(conf)
-    except ValueError:
-        n = 200
-    return max(1, min(MAX_BUCKETS, n))
-
-
-def plan_buckets(df: DataFrame, key_sets: list[list[SortKey]], max_buckets: int | None = None) -> list[list[tuple]]:
+def plan_buckets(df: DataFrame, key_sets: list[list[SortKey]]) -> list[list[tuple]]:
     """Split points for each key set, from one bounded random sample of the rows.
 
-    The sample holds at most ``SAMPLE_PER_BUCKET * max_buckets`` rows of the
-    key columns only.  Small inputs get few buckets.
+    There are as many buckets as shuffle partitions, at every input size.  The
+    sample holds at most ``SAMPLE_PER_BUCKET`` rows a bucket, of the key
+    columns only.
     """
-    max_buckets = max_buckets or _default_buckets(df)
-    size = SAMPLE_PER_BUCKET * max_buckets
+    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = SAMPLE_PER_BUCKET * n_buckets
     names: list[str] = []
     for keys in key_sets:
         for k in keys:
             if k.column not in names:
                 names.append(k.column)
     rows = df.select(*names).orderBy(F.rand(SAMPLE_SEED)).limit(size).collect()
-    if len(rows) < size:
-        n_buckets = max(1, min(max_buckets, math.ceil(len(rows) / SMALL_ROWS_PER_BUCKET)))
-    else:
-        n_buckets = max_buckets
     out = []
     for keys in key_sets:
         idx = [names.index(k.column) for k in keys]
@@ -116,7 +101,7 @@ def plan_buckets(df: DataFrame, key_sets: list[list[SortKey]], max_buckets: int
             raise ValueError(f"sort keys {[k.column for k in keys]} must not be NULL")
         sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(a, b, keys)))
         splits: list[tuple] = []
-        for i in range(1, n_buckets):
+        for i in range(1, n_buckets if sample else 1):
             s = sample[(i * len(sample)) // n_buckets]
             if not splits or _compare(splits[-1], s, keys) < 0:
                 splits.append(s)

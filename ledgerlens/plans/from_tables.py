@@ -237,17 +237,37 @@ def dashboard_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.write_dashboard_exports(analytics(spark, tables_dir), root)
 
 
+def _delivered(spark: SparkSession, tables_dir: str, job: str, report: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    jobs.deliver(report, storage.job_dir(spark, job, tables_dir))
+    return report
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.data_quality_report(analytics(spark, tables_dir))["clean_checks"]
+    """Stores the removal audit, totals and checks; returns the checks."""
+    report = jobs.data_quality_report(analytics(spark, tables_dir))
+    return _delivered(spark, tables_dir, "data_quality_report", report)["clean_checks"]
 
 
 def customer_base_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.customer_base_report(analytics(spark, tables_dir))["customer_headline"]
+    """Stores the seven tables about the customer base; returns the headline."""
+    report = jobs.customer_base_report(analytics(spark, tables_dir))
+    return _delivered(spark, tables_dir, "customer_base_report", report)["customer_headline"]
 
 
 def clv_targeting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = storage.job_dir(spark, "clv_targeting_report", tables_dir)
-    return jobs.clv_targeting_report(analytics(spark, tables_dir), root)["targeting_list"]
+    """Stores the targets with their summaries, and the list as CSV; returns the targets."""
+    path = storage.job_dir(spark, "targeting_list", tables_dir)
+    report = jobs.clv_targeting_report(analytics(spark, tables_dir), path)
+    return _delivered(spark, tables_dir, "clv_targeting_report", report)["targeting_list"]
+
+
+def clv_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value projection of a year ago against what customers have spent since."""
+    raw = read_invoice_lines(spark, tables_dir)
+    clean = CustomerAnalytics(raw).clean
+    cutoff = clean.agg(F.expr("max(invoice_date) - interval 12 months")).scalar()
+    projected = CustomerAnalytics(raw.where(F.col("invoice_date") <= cutoff)).customer_clv
+    return clv.backtest(projected, clean.where(F.col("invoice_date") > cutoff))
 
 
 def read_csv_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +354,7 @@ def profile_risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_risk_by_segment(profile_targets(spark, tables_dir))
 
 
-ESTIMATE_ANCHORS = 10_000
+ESTIMATE_ANCHORS = 4_000
 
 
 def standardized_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:

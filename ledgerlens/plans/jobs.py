@@ -59,35 +59,26 @@ TARGET_SCHEMA = T.StructType(
 )
 
 
-def write_targeting_list(targets: DataFrame, root: str) -> str:
-    """Write the ranked list as header CSV (timestamps ``yyyy-MM-dd HH:mm:ss``).
+def write_targeting_list(targets: DataFrame, path: str) -> None:
+    """Write the ranked list as header CSV to ``path``, in place of an earlier one (timestamps ``yyyy-MM-dd HH:mm:ss``)."""
+    writers.replace_csv(targets.select(*TARGET_COLUMNS).orderBy(*clv.stake_order()), path)
 
-    Each run writes a new version under ``root`` that replaces the previous
-    one for readers (:func:`read_targeting_list`).
-    """
-    return writers.write_csv_version(targets.select(*TARGET_COLUMNS).orderBy(*clv.stake_order()), root)
+
+def read_targeting_list(spark: SparkSession, path: str) -> DataFrame:
+    """The written targeting list, in rank order."""
+    # An earlier read of the same path may have kept its list of files.
+    spark.catalog.refreshByPath(path)
+    return writers.read_csv(spark, path, TARGET_SCHEMA).orderBy(*clv.stake_order())
 
 
-def read_targeting_list(spark: SparkSession, root: str) -> DataFrame:
-    """The newest written targeting list, in rank order."""
-    path = writers.latest_version(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no targeting list under {root!r}")
-    return writers.read_csv_version(spark, path, TARGET_SCHEMA).orderBy(*clv.stake_order())
+def with_currency_suffix(df: DataFrame, columns: list[str], suffix: str = "_gbp") -> DataFrame:
+    return df.withColumnsRenamed({c: c + suffix for c in columns})
 
 
 def dashboard_tables(a: CustomerAnalytics) -> dict[str, DataFrame]:
     """The five export tables, money columns suffixed ``_gbp`` where dashboards expect it."""
-    segment = a.rfm_segment_summary.withColumnsRenamed(
-        {"revenue": "revenue_gbp", "avg_customer_revenue": "avg_customer_revenue_gbp"}
-    )
-    risk = a.risk_by_segment.withColumnsRenamed(
-        {
-            "historical_value": "historical_value_gbp",
-            "projected_12m_value": "projected_12m_value_gbp",
-            "revenue_at_stake": "revenue_at_stake_gbp",
-        }
-    )
+    segment = with_currency_suffix(a.rfm_segment_summary, ["revenue", "avg_customer_revenue"])
+    risk = with_currency_suffix(a.risk_by_segment, ["historical_value", "projected_12m_value", "revenue_at_stake"])
     return {
         "segment_summary": segment,
         "cohort_retention": a.cohort_retention,
@@ -97,10 +88,6 @@ def dashboard_tables(a: CustomerAnalytics) -> dict[str, DataFrame]:
     }
 
 
-def with_currency_suffix(df: DataFrame, columns: list[str], suffix: str = "_gbp") -> DataFrame:
-    return df.withColumnsRenamed({c: c + suffix for c in columns})
-
-
 def write_dashboard_exports(a: CustomerAnalytics, root: str) -> DataFrame:
     """Write the five exports as header CSVs under a new version of ``root``.
 
@@ -165,6 +152,14 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.sql(sql)
 
 
+def deliver(report: dict[str, DataFrame], root: str) -> str:
+    """Store every table of a report as Parquet in a new version folder under ``root``; returns the folder."""
+    version = f"{root.rstrip('/')}/{writers.storage.run_id()}"
+    for name, table in report.items():
+        table.write.mode("errorifexists").parquet(f"{version}/{name}")
+    return version
+
+
 def data_quality_report(a: CustomerAnalytics) -> dict[str, DataFrame]:
     return {
         "clean_checks": a.clean_checks,
@@ -185,12 +180,11 @@ def customer_base_report(a: CustomerAnalytics) -> dict[str, DataFrame]:
     }
 
 
-def clv_targeting_report(a: CustomerAnalytics, targets_root: str) -> dict[str, DataFrame]:
+def clv_targeting_report(a: CustomerAnalytics, targets_path: str) -> dict[str, DataFrame]:
     """Targets, risk by segment, target summary and KPIs; writes the targeting list."""
-    write_targeting_list(a.targeting_list, targets_root)
+    write_targeting_list(a.targeting_list, targets_path)
     return {
         "targeting_list": a.targeting_list,
-        "targeting_list_file": read_targeting_list(a.spark, targets_root),
         "risk_by_segment": a.risk_by_segment,
         "clv_summary": a.clv_summary,
         "kpi_summary": a.kpi_summary,

@@ -4,9 +4,9 @@ Write-once tables are staged in a sibling folder and renamed into place
 only after Spark has committed them, so a stop mid-write never leaves a
 half-written table that a rerun would mistake for a finished one.
 
-Files that each run replaces (the targeting list, dashboard exports) are
-written as a new version folder under their location; readers take the
-newest finished version.  Earlier versions stay as history and are never
+The targeting list has one fixed location: each run puts its list there and
+moves the earlier one aside.  Dashboard exports and reports go to a new
+version folder per run.  Earlier versions stay as history and are never
 deleted by the library.
 """
 
@@ -48,17 +48,19 @@ def write_clean(clean: DataFrame, path: str) -> bool:
     return write_once(clean, path)
 
 
-def write_csv_version(df: DataFrame, root: str, single_file: bool = False) -> str:
-    """Write ``df`` as header CSV into a new version folder under ``root``.
+def replace_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as header CSV to ``path``, in the frame's order.
 
-    Rows keep the frame's order within and across part files.  With
-    ``single_file`` the rows go through one task into one file; use it only
-    for small tables.
+    A finished write takes the place of what was there, which is kept beside
+    it under a name with ``.replaced-``.
     """
-    out = f"{root.rstrip('/')}/{storage.run_id()}"
-    data = df.coalesce(1) if single_file else df
-    csv_writer(data.write.mode("errorifexists")).csv(out)
-    return out
+    spark, path = df.sparkSession, path.rstrip("/")
+    run = storage.run_id()
+    csv_writer(df.write.mode("errorifexists")).csv(f"{path}.staging-{run}")
+    if storage.exists(spark, path) and not storage.rename(spark, path, f"{path}.replaced-{run}"):
+        raise RuntimeError(f"could not move the earlier {path} aside")
+    if not storage.rename(spark, f"{path}.staging-{run}", path):
+        raise RuntimeError(f"could not put the new table in place at {path}")
 
 
 def csv_writer(writer):
@@ -72,16 +74,7 @@ def csv_writer(writer):
     )
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest finished version folder under ``root``."""
-    for name in reversed(storage.list_dirs(spark, root)):
-        path = f"{root.rstrip('/')}/{name}"
-        if storage.is_complete(spark, path):
-            return path
-    return None
-
-
-def read_csv_version(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)

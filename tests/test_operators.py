@@ -90,8 +90,7 @@ def test_day_and_month_boundaries(spark):
 
 
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 11, 997])
-def test_tiles_match_ntile_across_buckets(spark, monkeypatch, n):
-    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 7)
+def test_tiles_match_ntile_across_buckets(spark, n):
     rng = np.random.default_rng(n)
     vals = [(i, int(v)) for i, v in enumerate(rng.integers(0, 4, size=n))]
     df = spark.createDataFrame(vals, "customer_id long, v long")
@@ -127,8 +126,7 @@ def test_segment_rule_cell_counts(spark):
     }
 
 
-def test_revenue_ties_share_rank_across_buckets(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 2)
+def test_revenue_ties_share_rank_across_buckets(spark):
     base = spark.createDataFrame([(1, 50.0), (2, 20.0), (3, 20.0), (4, 10.0)], "customer_id long, total_revenue double")
     conc = concentration.revenue_concentration(base).orderBy("customer_id").collect()
     assert [r["revenue_rank"] for r in conc] == [1, 2, 2, 4]
@@ -138,8 +136,7 @@ def test_revenue_ties_share_rank_across_buckets(spark, monkeypatch):
     assert [r["revenue_share_pct"] for r in summary] == [None, None, None]
 
 
-def test_large_tie_group_rank_matches_window(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 5)
+def test_large_tie_group_rank_matches_window(spark):
     vals = [(i, 7.0 if i % 3 else float(i)) for i in range(300)]
     base = spark.createDataFrame(vals, "customer_id long, total_revenue double")
     got = {r["customer_id"]: r["revenue_rank"] for r in concentration.revenue_concentration(base).collect()}
@@ -252,6 +249,71 @@ def test_kmeans_recovers_planted_blobs(spark):
     assert found == sorted(map(tuple, np.round(centers)))
 
 
+def random_points(spark, n):
+    rng = np.random.default_rng(8)
+    label = rng.integers(0, 3, size=n)
+    x = rng.normal(size=(n, 3)) + label[:, None]
+    rows = [(i, *map(float, x[i]), int(label[i])) for i in range(n)]
+    return spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double, label int")
+
+
+def test_silhouette_from_few_anchors_is_close(spark):
+    points = random_points(spark, 900)
+    exact = clustering.silhouette(points, ["label"]).first()
+    estimate = clustering.silhouette(points, ["label"], max_anchors=400).first()
+    assert (exact["n_anchors"], estimate["n_anchors"], estimate["n_customers"]) == (900, 400, 900)
+    assert estimate["silhouette"] == pytest.approx(exact["silhouette"], abs=0.02)
+
+
+def test_squared_silhouette_matches_brute_force(spark):
+    points = random_points(spark, 50).withColumn("one", F.lit(1))
+    rows = np.array(points.drop("one").collect(), float)
+    x, label = rows[:, 1:4], rows[:, 4]
+    d = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    s = []
+    for i in range(50):
+        a = d[i, label == label[i]].sum() / ((label == label[i]).sum() - 1)
+        b = min(d[i, label == other].mean() for other in set(label) - {label[i]})
+        s.append((b - a) / max(a, b))
+    assert clustering.squared_silhouette(points, ["label", "one"]) == [pytest.approx(np.mean(s)), None]
+
+
+def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
+    rows = [(i, float(i % 2), 0.0, 0.0) for i in range(10)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    centres, inertia = clustering.kmeans_sweep(points, ks=(2, 4), restarts=2)
+    assert inertia == {2: 0.0, 4: 0.0} and sorted(centres[4][:, 0]) == [0.0, 1.0]
+
+
+def test_kmeans_says_when_it_stops_early(spark):
+    with pytest.warns(UserWarning, match="still moved after 1 passes"):
+        clustering.kmeans_sweep(random_points(spark, 200), ks=(3,), restarts=2, max_iter=1, tol=0)
+
+
+def test_cluster_reports(spark):
+    rows = [(1, "Loyal", 10, 2, 5.0), (2, "Loyal", 20, 4, 7.5), (3, "At Risk", 90, 1, 1.0)]
+    segments = spark.createDataFrame(rows, "customer_id long, segment string, days_since_last_order long, frequency long, monetary double")
+    scaled = segments.selectExpr("customer_id", "double(customer_id) z_recency", "0D z_frequency", "0D z_monetary")
+    assigned = clustering.assign_clusters(segments, scaled, np.array([[1.4, 0, 0], [3.0, 0, 0]]))
+    assert {r["customer_id"]: r["kmeans_cluster"] for r in assigned.collect()} == {1: 0, 2: 0, 3: 1}
+    assert [tuple(r) for r in clustering.cluster_profile(assigned).collect()] == [
+        (0, 2, 15.0, 3.0, 6.25, 12.5), (1, 1, 90.0, 1.0, 1.0, 1.0)
+    ]
+    assert [tuple(r) for r in clustering.segment_cluster_crosstab(assigned).collect()] == [
+        ("At Risk", 0, 0, 0.0), ("At Risk", 1, 1, 100.0), ("Loyal", 0, 2, 100.0), ("Loyal", 1, 0, 0.0)
+    ]
+
+
+def test_backtest_counts_customers_who_stayed_away(spark):
+    projected = spark.createDataFrame(
+        [(1, "Loyal", False, 10.0), (2, "Loyal", False, 4.0), (3, "At Risk", True, 7.5)],
+        "customer_id long, segment string, is_slipping_high_value boolean, projected_12m_value double",
+    )
+    later = spark.createDataFrame([(1, 6.0), (1, 6.5), (9, 100.0)], "customer_id long, revenue double")
+    got = sorted(tuple(r) for r in clv.backtest(projected, later).collect())
+    assert got == [("At Risk", True, 1, 0, 7.5, 0.0, 7.5), ("Loyal", False, 2, 1, 14.0, 12.5, 3.25)]
+
+
 def test_order_statistics_interpolate(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 4])], "customer_id long, x double")
     row = profile.describe(df, ["x"], "customer_id").collect()[0]

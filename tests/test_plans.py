@@ -29,11 +29,7 @@ def test_customer_base_pushes_cleaning_into_the_scan(spark, small_dir):
 @pytest.mark.parametrize(
     "name", ["customer_base", "rfm_scores", "revenue_concentration", "rank_by_stake", "targeting_list", "cohort_retention"]
 )
-def test_no_python_and_no_single_task_ordering(spark, small_dir, monkeypatch, name):
-    # Inputs this small fit one ordered bucket; force the many-bucket plan a large base gets.
-    from ledgerlens.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 10)
+def test_no_python_and_no_single_task_ordering(spark, small_dir, name):
     text = plan_text(getattr(q, name)(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     lines = text.split("\n")

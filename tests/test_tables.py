@@ -88,10 +88,7 @@ def test_csv_round_trip_keeps_quotes_and_line_breaks(spark, mid_dir, scratch):
     assert norm(got) == norm(want)
 
 
-def test_results_do_not_depend_on_partitions_or_time_zone(spark, small_dir, monkeypatch):
-    from ledgerlens.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_ROWS_PER_BUCKET", 10)
+def test_results_do_not_depend_on_partitions_or_time_zone(spark, small_dir):
     names = ["rfm_scores", "revenue_concentration", "cohort_retention", "describe_customers", "customer_clv"]
 
     def run():
@@ -108,3 +105,33 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, small_dir, monk
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert before == after
+
+
+def test_targeting_list_is_replaced_at_its_location(spark, scratch):
+    from ledgerlens.plans import jobs
+
+    row = (1, "At Risk", None, 90, 3, 10.0, 2.0, 12.0, 2.0)
+    path = f"{scratch}/targets"
+    for customers in ([1, 2, 3], [4]):
+        jobs.write_targeting_list(spark.createDataFrame([(c, *row[1:]) for c in customers], jobs.TARGET_SCHEMA), path)
+        assert [r["customer_id"] for r in jobs.read_targeting_list(spark, path).collect()] == customers
+
+
+def test_reports_store_every_table(spark, small_dir, scratch):
+    from ledgerlens.plans import jobs
+
+    report = jobs.data_quality_report(q.analytics(spark, small_dir))
+    folder = jobs.deliver(report, scratch)
+    for name in ("clean_checks", "removed_rows_summary", "kept_removed_totals"):
+        assert sorted(spark.read.parquet(f"{folder}/{name}").collect()) == sorted(report[name].collect())
+
+
+def test_new_files_change_the_totals(spark, small_dir, scratch):
+    from ledgerlens.sources.readers import read_invoice_lines
+
+    log = read_invoice_lines(spark, small_dir)
+    revenue = []
+    for _ in range(2):
+        log.write.mode("append").parquet(f"{scratch}/invoice_lines.parquet")
+        revenue.append(q.clean_kpis(spark, scratch).first()["total_revenue"])
+    assert revenue[1] == pytest.approx(2 * revenue[0])
