@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,6 @@ BAND_RATIO = 1.5
 # N-grams and sets compared in one tile; larger families are split.
 TILE_GRAMS = 2_000_000
 TILE_SETS = 4_000
-CACHE_WORDS = 500_000
 # Most times that a set is cut anew; each time leaves too many empty parts with a small probability only.
 SEEDS = 64
 # N-grams found this often among so many documents count as common.  This steers which sets are
@@ -57,26 +57,45 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+# A random number for each byte value, equal for A to Z and a to z.
+BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64))
+BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def gram_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the word n-grams of a text; a shorter text is one n-gram.
+@lru_cache
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number modulo 2^64, and those of its inverse."""
+    return np.cumprod(np.full(n, ODD, np.uint64)), np.cumprod(np.full(n, pow(ODD, -1, 2**64), np.uint64))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word in turn.
 
     Words are runs without ASCII white space, in lower case for A to Z only.
+    A word's hash is a polynomial of its bytes, taken from running sums over
+    the text, so the time does not depend on how many different words occur.
     """
-    words = text.encode("utf-8").lower().split()
-    if not words:
+    raw = np.frombuffer(text.encode("utf-8"), np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = powers(1 << len(raw).bit_length())
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def gram_set(text: str, n: int) -> np.ndarray:
+    """Sorted distinct hashes of the word n-grams of a text; a shorter text is one n-gram."""
+    h = word_hashes(text)
+    if not len(h):
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    span = min(n, len(words))
-    grams = np.full(len(words) - span + 1, np.uint64(span))
+    span = min(n, len(h))
+    grams = np.full(len(h) - span + 1, np.uint64(span))
     for i in range(span):
-        grams = mixed(grams * np.uint64(ODD) + h[i : len(h) - span + 1 + i])
-    return np.unique(grams)
+        grams = grams * np.uint64(ODD) + h[i : len(h) - span + 1 + i]
+    grams = np.sort(mixed(grams))
+    return grams[np.append(True, grams[1:] != grams[:-1])]
 
 
 def contained(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -217,9 +236,8 @@ def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fract
     """
 
     def with_grams(batches):
-        hashes = WordHashes()
         for b in slices(batches):
-            sets = [gram_set(t, n, hashes).tobytes() for t in b.column("text").to_pylist()]
+            sets = [gram_set(t, n).tobytes() for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column("class"), pa.array(sets, pa.binary())], ["class", "grams"])
 
     def compared(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -244,9 +262,8 @@ def common_grams(source: DataFrame, n: int) -> np.ndarray:
     sample = source.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
     def counted(batches):
-        hashes = WordHashes()
         for b in slices(batches):
-            sets = [gram_set(t, n, hashes) for t in b.column("text").to_pylist()]
+            sets = [gram_set(t, n) for t in b.column("text").to_pylist()]
             grams, times = np.unique(np.concatenate(sets), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times.astype(np.int64))], ["gram", "n"])
 
@@ -274,11 +291,8 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
         return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
 
     def sketched(batches):
-        hashes = WordHashes()
         for b in slices(batches):
-            if len(hashes) > CACHE_WORDS:
-                hashes.clear()
-            sets = [gram_set(t, n, hashes) for t in b.column("text").to_pylist()]
+            sets = [gram_set(t, n) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     b.column("doc_id"),
@@ -290,12 +304,10 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
             )
 
     def part_keys(batches):
-        hashes, bands, seen = WordHashes(), Bands(limit), {None}
+        bands, seen = Bands(limit), {None}
         for b in slices(batches):
-            if len(hashes) > CACHE_WORDS:
-                hashes.clear()
             for text in b.column("text").to_pylist():
-                grams = gram_set(text, n, hashes)
+                grams = gram_set(text, n)
                 # Copies have the same keys, so a task gives the keys of a class once.
                 if (name := class_of(grams)) not in seen:
                     seen.add(name)
