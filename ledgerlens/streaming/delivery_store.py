@@ -19,9 +19,9 @@ so a delivery that arrives late never overrides a newer one, and the
 current log (:func:`current_log`) equals
 :func:`ledgerlens.operators.feed.merge_deliveries` over everything stored.
 
-A micro-batch reads only its own rows and the invoice summaries (one row
-per invoice and customer, far fewer than lines): the new versions of its
-invoices come from the delivery itself, and only customers whose invoices
+A micro-batch reads its own rows, earlier rows of the same deliveries and the
+invoice summaries (one row per invoice and customer, far fewer than lines): the
+new versions of its invoices come from the deliveries themselves, and only customers whose invoices
 it touched are recomputed.  A replayed micro-batch reads the summaries of
 earlier epochs and writes its epoch again, as a new attempt with the same
 content; readers take one attempt per epoch, so nothing is counted twice.
@@ -70,10 +70,12 @@ def customer_rows(clean: DataFrame) -> DataFrame:
     return customers.with_recency(customers.customer_totals(clean)).select(*CUSTOMER_COLUMNS)
 
 
-def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+def _deliveries(spark: SparkSession, root: str, through_epoch: int | None = None) -> DataFrame:
     rows = writers.read_attempts(spark, f"{root}/deliveries")
     if rows is None:
         return spark.createDataFrame([], FEED_TEXT_SCHEMA)
+    if through_epoch is not None:
+        rows = rows.where(F.col("epoch") <= through_epoch)
     return rows.select(*FEED_TEXT_SCHEMA.names)
 
 
@@ -140,10 +142,18 @@ def init_store(spark: SparkSession, root: str, history: DataFrame) -> None:
 def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: int) -> None:
     """Store one micro-batch of delivered text rows and upsert the customers it touches."""
     batch = delivery.select(*FEED_TEXT_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = None
     try:
         writers.write_attempt(batch, f"{root}/deliveries/epoch={epoch}")
-        latest = feed.latest_deliveries(batch)
-        lines = feed.merge_deliveries(spark.createDataFrame([], RAW_SCHEMA), batch)
+        # Other files of the same deliveries may have come in earlier micro-batches.
+        whole = (
+            _deliveries(spark, root, epoch)
+            .join(batch.select("batch_no").distinct(), "batch_no", "left_semi")
+            .join(batch.select("invoice").distinct(), "invoice", "left_semi")
+        )
+        latest = feed.latest_deliveries(whole)
+        # Cached, so that the cleaning rules read parsed values and not the parsing expressions.
+        lines = feed.merge_deliveries(spark.createDataFrame([], RAW_SCHEMA), whole).persist(StorageLevel.MEMORY_AND_DISK)
         new = invoice_summaries(cleaning.transactions_clean(cleaning.flag_transactions(lines), lead=("batch_no",)))
         gone = latest.join(new.select("invoice"), "invoice", "left_anti").select(
             "invoice",
@@ -171,16 +181,23 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
         writers.write_attempt(out, f"{root}/customers/epoch={epoch}")
     finally:
         batch.unpersist()
+        if lines is not None:
+            lines.unpersist()
+
 
+def start_delivery_upsert(
+    spark: SparkSession, landing: str, root: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Apply deliveries from ``landing``, some files per micro-batch (``init_store`` first).
 
-def start_delivery_upsert(spark: SparkSession, landing: str, root: str, checkpoint_dir: str) -> StreamingQuery:
-    """Apply deliveries from ``landing`` one file per micro-batch (``init_store`` first)."""
+    A delivery may come as several files, in one micro-batch or in several.
+    """
 
     def apply(df: DataFrame, epoch: int) -> None:
         apply_delivery(spark, root, df, epoch)
 
     return (
-        delivery_stream(spark, landing)
+        delivery_stream(spark, landing, files_per_batch)
         .writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/delivery_upsert")
         .foreachBatch(apply)
         .trigger(availableNow=True)

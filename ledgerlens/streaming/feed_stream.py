@@ -8,17 +8,17 @@ read them as a stream, oldest file first, one file per micro-batch:
   sinks commit each micro-batch in their own log, and the checkpoint
   records which files were read, so a restart neither drops nor repeats a
   delivery.  Late rows of any age are kept: there is no watermark.
-* ``start_daily_revenue``: a running aggregate per (invoice day, country)
-  of lines, distinct invoices, distinct customers and exact revenue.  State
-  is kept in the checkpoint; each micro-batch writes the updated keys to a
-  folder named by its batch id, and readers take each key's newest row.  A
+* ``start_daily_revenue``: lines, distinct invoices, distinct customers and
+  exact revenue per (invoice day, country).  Each micro-batch writes one row
+  per invoice and customer to a folder named by its batch id, and readers
+  add these up, so no state grows with the number of invoices.  A
   replayed micro-batch writes the same rows again as a second attempt, and
   readers take one attempt per batch, so the result is unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,28 +59,24 @@ def start_clean_append(
     return queries
 
 
-def daily_revenue_updates(clean: DataFrame) -> DataFrame:
-    """Running per-day, per-country totals; distinct counts come from per-key sets in state."""
-    return clean.groupBy(F.to_date("invoice_date").alias("invoice_day"), "country").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.size(F.collect_set("invoice")).cast("long").alias("n_invoices"),
-        F.size(F.collect_set("customer_id")).cast("long").alias("n_customers"),
-        exact_sum(F.col("revenue")).alias("revenue"),
+def daily_invoices(clean: DataFrame) -> DataFrame:
+    """Lines and exact revenue per day, country, invoice and customer."""
+    return clean.groupBy(F.to_date("invoice_date").alias("invoice_day"), "country", "invoice", "customer_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), exact_sum(F.col("revenue")).alias("revenue")
     )
 
 
 def start_daily_revenue(
     spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the daily-revenue stream; each micro-batch writes its updated keys under ``out_dir``."""
+    """Start the daily-revenue stream; each micro-batch writes its invoices under ``out_dir``."""
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        writers.write_attempt(updates, f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+    def write_batch(clean: DataFrame, batch_id: int) -> None:
+        writers.write_attempt(daily_invoices(clean), f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
-    clean = feed.feed_clean_rows(delivery_stream(spark, landing))
     writer = (
-        daily_revenue_updates(clean)
-        .writeStream.outputMode("update")
+        feed.feed_clean_rows(delivery_stream(spark, landing))
+        .writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/daily_revenue")
         .foreachBatch(write_batch)
     )
@@ -89,18 +85,14 @@ def start_daily_revenue(
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current daily revenue table: each key's row from its newest micro-batch."""
-    rows = writers.read_attempts(spark, out_dir)
-    newest = Window.partitionBy("invoice_day", "country").orderBy(F.desc("batch_id"))
+    """The current daily revenue table, added up from the invoices of all micro-batches."""
     return (
-        rows.withColumn("__rank", F.row_number().over(newest))
-        .where(F.col("__rank") == 1)
-        .select(
-            "invoice_day",
-            "country",
-            F.col("n_lines").cast("long"),
-            "n_invoices",
-            "n_customers",
-            F.col("revenue").cast("double").alias("revenue"),
+        writers.read_attempts(spark, out_dir)
+        .groupBy("invoice_day", "country")
+        .agg(
+            F.sum("n_lines").cast("long").alias("n_lines"),
+            F.count_distinct("invoice").cast("long").alias("n_invoices"),
+            F.count_distinct("customer_id").cast("long").alias("n_customers"),
+            F.sum("revenue").cast("double").alias("revenue"),
         )
     )
