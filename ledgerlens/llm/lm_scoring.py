@@ -1,16 +1,17 @@
-"""Language-model scores from word counts and a log-frequency Bloom filter of word pairs.
+"""Language-model scores from exact word counts and log-frequency Bloom filters of word pairs.
 
-Counting covers every training text.  Two tables come out of it:
+Counting covers every word and every pair of neighbouring words of the
+training texts.  The counts are split into shards by ranges of the key, and the
+number of shards grows with the corpus, so that each of them stays small:
 
-* The exact count of every word.  The most frequent words, each at least
-  1 in 200,000 of all tokens and thus at most 200,000 words, go to every
-  worker; the count of any other word is joined to the documents that use it.
-* A Bloom filter with the counts of frequent pairs of frequent words.  A
-  count is kept as a level on a logarithmic scale, and the filter holds one
-  entry for each level up to it, so probing for level 1, 2, ... until a miss
-  gives the count back within a factor.  A pair enters if it makes up at
-  least 1 in 20,000,000 of all tokens, which bounds the filter at any corpus
-  size.
+* Words are counted exactly under a 64-bit hash.
+* Pairs go to a Bloom filter, one for each shard.  A count is kept as a level
+  on a logarithmic scale, and the filter holds one entry for each level up to
+  it, so probing for level 1, 2, ... until a miss gives the count back within a
+  factor.
+
+To be scored, texts are dealt into parts of bounded size.  A part asks each shard
+once for the counts of its distinct words and pairs.
 
 The probability of a word mixes its frequency after the previous word with
 its overall frequency.  Overall frequencies are smoothed by adding one.
@@ -19,7 +20,6 @@ its overall frequency.  Overall frequencies are smoothed by adding one.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,27 +28,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import id_and_text, in_fold, slices, stored
+from ledgerlens.llm.ngram_join import ODD, mixed, word_hashes
 
 FOLDS = 7
-# Bounds on the broadcast tables: no more words and pairs than these can reach their share of the tokens.
-MAX_FREQUENT_WORDS = 200_000
-MAX_PAIR_WORDS = 20_000
-MAX_PAIRS = 20_000_000
+# Characters of text for each shard of the counts and for each part of the scored texts.
+PART_CHARS = 8_000_000
 LEVEL_BASE = 2.0
 BITS_PER_ENTRY = 12
 PROBES = 6
 # Weight of the pair frequency where the previous word is known.
 PAIR_WEIGHT = 0.6
-# A line break is never part of a word, so it can stand for the end of a text.
-END = b"\n"
-COUNTED_AT_ONCE = 1_000_000
+# Stands for the end of a text, as no word's hash.
+END = np.uint64(0)
+COUNTED_AT_ONCE = 2_000_000
+WORD_BITS, PAIR_BITS = 64, 48
+
+
+def hashes_of(texts: list[str]) -> list[np.ndarray]:
+    """The words of each text as hashes, and then the end."""
+    return [np.append(word_hashes(t), END) for t in texts]
+
+
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """A key for each word and the one before it; before the first word of a text stands the end of another."""
+    return mixed(np.append(END, words[:-1]) * np.uint64(ODD) + words) >> np.uint64(64 - PAIR_BITS)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """8-byte values with their first bytes together, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
 
+def unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-def words_of(text: str) -> list[bytes]:
-    """Runs without ASCII white space, in lower case for A to Z only, and then the end."""
-    words = text.encode("utf-8").lower().split()
-    words.append(END)
-    return words
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
+def in_shards(keys: np.ndarray, n_shards: int, bits: int) -> list[slice]:
+    """Where each shard lies in sorted keys of so many bits."""
+    starts = np.arange(1, n_shards, dtype=np.uint64) * np.uint64((2**bits - 1) // n_shards)
+    edges = [0, *np.searchsorted(keys, starts).tolist(), len(keys)]
+    return [slice(a, b) for a, b in zip(edges, edges[1:])]
 
 
 class LogFrequencyFilter:
@@ -91,77 +119,74 @@ class LogFrequencyFilter:
 
 
 class LanguageModel(NamedTuple):
-    """``counts`` is the table of all words; the other tables are the bounded parts of it."""
+    """``shards`` has a row for each shard: its words, their counts and the filter of its pairs."""
 
-    counts: DataFrame
+    shards: DataFrame
+    n_shards: int
     n_tokens: int
     n_words: int
-    frequent: dict[bytes, int]
-    pairs: LogFrequencyFilter | None
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all texts; each task adds up its own words first."""
-
-    def run(batches):
-        counts: Counter[bytes] = Counter()
-
-        def flushed():
-            table = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(table, ["word", "n"])
-
-        for b in slices(batches):
-            for text in b.column("text").to_pylist():
-                counts.update(words_of(text))
-            if len(counts) > COUNTED_AT_ONCE:
-                yield flushed()
-        yield flushed()
 
-    return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def n_parts(texts: DataFrame) -> int:
+    return 1 + (texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // PART_CHARS
 
-def pair_keys(numbers: np.ndarray) -> np.ndarray:
-    """A key for each two neighbouring words of known numbers; pairs with a number below 0 are left out."""
-    known = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-    return (numbers[:-1][known].astype(np.uint64) << np.uint64(32)) | numbers[1:][known].astype(np.uint64)
-
-
-def pair_counts(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """``pair`` and ``n`` for neighbouring words that both have a number, over all texts."""
-
-    def run(batches):
-        for batch in batches:
-            keys = []
-            for b in slices(iter([batch])):
-                words = [w for t in b.column("text").to_pylist() for w in (END, *words_of(t))]
-                found = np.fromiter(map(numbers.get, words, [-1] * len(words)), np.int64, len(words))
-                keys.append(pair_keys(found))
-            pairs, n = np.unique(np.concatenate(keys or [np.empty(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
 
-    return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined)
+    joined = joined[order]
+    starts = np.flatnonzero(np.append(True, joined[1:] != joined[:-1])) if len(joined) else np.empty(0, np.int64)
+    return joined[starts], np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else np.empty(0, np.int64)
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Count the words and pairs of all documents outside the held-out fold."""
-    texts = id_and_text(docs).where(~in_fold(F.col("doc_id"), FOLDS))
-    counts = stored(word_counts(texts), "word-counts")
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    if not n_tokens:
-        return LanguageModel(counts, 0, 0, {}, None)
-    frequent = {
-        bytes(r["word"]): r["n"]
-        for r in counts.where(F.col("n") * MAX_FREQUENT_WORDS >= n_tokens).orderBy(F.col("n").desc(), "word").collect()
-    }
-    numbers = {w: i for i, (w, n) in enumerate(frequent.items()) if n * MAX_PAIR_WORDS >= n_tokens}
-    pairs = pair_counts(texts, numbers).where((F.col("n") > 1) & (F.col("n") * MAX_PAIRS >= n_tokens))
-    kept = pairs.toArrow()
-    keys, n = kept["pair"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-    levels = LogFrequencyFilter.levels(n)
-    filled = LogFrequencyFilter(max(64, BITS_PER_ENTRY * int(levels.sum())))
-    filled.add(keys, levels)
-    return LanguageModel(counts, n_tokens, n_words, frequent, filled)
+    texts = id_and_text(docs).where(~in_fold(F.col("doc_id"), FOLDS)).select("text")
+    n_shards = n_parts(texts)
+
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(hashes)
+        columns = [pa.array(range(n_shards), pa.int32())]
+        for keys, bits in ((words, WORD_BITS), (pair_keys(words), PAIR_BITS)):
+            keys, n = np.unique(keys, return_counts=True)
+            places = in_shards(keys, n_shards, bits)
+            columns += [pa.array([packed_keys(keys[at]) for at in places]), pa.array([packed(n[at]) for at in places])]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "words", "word_n", "pairs", "pair_n"])
+
+    def run(batches):
+        held, size = [], 0
+        for b in slices(batches):
+            for hashes in hashes_of(b.column("text").to_pylist()):
+                held.append(hashes)
+                size += len(hashes)
+            if size > COUNTED_AT_ONCE:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def merged(rows: pa.Table) -> pa.Table:
+        column = lambda name, read: [read(x) for x in rows[name].to_pylist()]
+        words, word_n = summed(column("words", unpacked_keys), column("word_n", lambda x: unpacked(x, np.int64)))
+        pairs, pair_n = summed(column("pairs", unpacked_keys), column("pair_n", lambda x: unpacked(x, np.int64)))
+        levels = LogFrequencyFilter.levels(pair_n)
+        filled = LogFrequencyFilter(max(64, BITS_PER_ENTRY * int(levels.sum())))
+        filled.add(pairs, levels)
+        row = {
+            "shard": rows["shard"][0].as_py(), "n_words": len(words), "n_tokens": int(word_n.sum()),
+            "words": packed_keys(words), "word_n": packed(word_n), "n_bits": filled.n_bits, "bits": filled.bits.tobytes(),
+        }
+        return pa.Table.from_pylist([row], pa.schema(
+            [("shard", pa.int32()), ("n_words", pa.int64()), ("n_tokens", pa.int64()),
+             ("words", pa.binary()), ("word_n", pa.binary()), ("n_bits", pa.int64()), ("bits", pa.binary())]
+        ))
+
+    parts = texts.mapInArrow(run, "shard int, words binary, word_n binary, pairs binary, pair_n binary")
+    schema = "shard int, n_words long, n_tokens long, words binary, word_n binary, n_bits long, bits binary"
+    shards = stored(parts.groupBy("shard").applyInArrow(merged, schema), "lm-shards")
+    n_tokens, n_words = shards.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    return LanguageModel(shards, n_shards, n_tokens, n_words)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,71 +197,89 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows and null ids give a row each; an empty table gives an empty
     result.  Without training text every token is unknown and scores 0.
     """
-    spark = docs.sparkSession
-    n_tokens = model.n_tokens
+    n_shards, n_tokens = model.n_shards, model.n_tokens
     total = n_tokens + model.n_words + 1
-    shared = spark.sparkContext.broadcast((model.frequent, model.pairs and (model.pairs.n_bits, model.pairs.bits)))
-
-    def run(batches):
-        frequent, stored_pairs = shared.value
-        number = {w: i for i, w in enumerate(frequent)}
-        count = np.array([*frequent.values(), 0], np.float64)
-        limit = int(np.count_nonzero(count * MAX_PAIR_WORDS >= n_tokens)) if frequent else 0
-        pairs = LogFrequencyFilter(*stored_pairs) if stored_pairs else None
+    source = id_and_text(docs)
+    parts = n_parts(source)
+    # Where more text is scored than was counted, several groups of parts ask the same shard.
+    groups = -(-parts // n_shards)
+    texts = source.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+
+    def asked(rows: pa.Table) -> pa.Table:
+        words = np.concatenate(hashes_of(rows["text"].to_pylist()))
+        part = rows["part"][0].as_py()
+        pairs, words = np.unique(pair_keys(words)), np.unique(words)
+        return pa.table({
+            "part": pa.array([part] * n_shards, pa.int32()),
+            "group": pa.array([part % groups] * n_shards, pa.int32()),
+            "shard": pa.array(range(n_shards), pa.int32()),
+            "words": [packed_keys(words[at]) for at in in_shards(words, n_shards, WORD_BITS)],
+            "pairs": [packed_keys(pairs[at]) for at in in_shards(pairs, n_shards, PAIR_BITS)],
+        })
+
+    def answered(shard: pa.Table, questions: pa.Table) -> pa.Table:
+        known, known_n, pairs = np.empty(0, np.uint64), np.empty(0), None
+        for row in shard.to_pylist():
+            known, known_n = unpacked_keys(row["words"]), unpacked(row["word_n"], np.int64).astype(np.float64)
+            pairs = LogFrequencyFilter(row["n_bits"], np.frombuffer(row["bits"], np.uint8))
+
+        def word_n(keys: np.ndarray) -> np.ndarray:
+            n = np.zeros(len(keys))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                n = np.where(known[at] == keys, known_n[at], 0.0)
+            return n
+
+        pair_n = lambda keys: pairs.counts(keys) if pairs else np.zeros(len(keys))
+        return pa.table({
+            "part": questions["part"],
+            "shard": questions["shard"],
+            "word_n": pa.array([packed(word_n(unpacked_keys(x.as_py()))) for x in questions["words"]], pa.binary()),
+            "pair_n": pa.array([packed(pair_n(unpacked_keys(x.as_py()))) for x in questions["pairs"]], pa.binary()),
+        })
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes = hashes_of(rows["text"].to_pylist())
+        sizes = np.array([len(h) for h in hashes])
+        words = np.concatenate(hashes)
+        # Shards are ranges of the keys, so their answers in turn fit the distinct keys in order.
+        answers = answers.sort_by("shard")
+        of_key = lambda name: np.concatenate([unpacked(x.as_py(), np.float64) for x in answers[name]])
+        distinct, at = np.unique(words, return_inverse=True)
+        word_n = of_key("word_n")
+        count = word_n[at]
+        before = np.append(word_n[np.searchsorted(distinct, END)], count[:-1])
+        pair_n = of_key("pair_n")[np.unique(pair_keys(words), return_inverse=True)[1]]
         overall = (count + 1) / total
-        for b in slices(batches):
-            texts = [words_of(t) for t in b.column("text").to_pylist()]
-            sizes = np.array([len(t) for t in texts])
-            words = [w for t in texts for w in t]
-            at = np.fromiter(map(number.get, words, [-1] * len(words)), np.int64, len(words))
-            ends = np.cumsum(sizes)
-            owner = np.repeat(np.arange(len(texts)), sizes)
-            known = at >= 0
-            # The word before the first one is the end of another text.
-            before = np.r_[number.get(END, -1), at[:-1]]
-            before[ends[:-1]] = number.get(END, -1)
-            context = (before >= 0) & (before < limit)
-            weight = np.where(context, PAIR_WEIGHT, 0.0)
-            base = np.where(known, np.log10(overall[at]), 0.0)
-            # Rare words add their overall frequency later; here they only add its weight.
-            mixed = np.where(known, base, 0.0) + np.log10(1 - weight)
-            pair = np.flatnonzero(context & known & (at < limit)) if pairs else np.empty(0, np.int64)
-            if len(pair):
-                keys = (before[pair].astype(np.uint64) << np.uint64(32)) | at[pair].astype(np.uint64)
-                follows = np.minimum(1.0, pairs.counts(keys) / count[before[pair]])
-                mixed[pair] = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * overall[at[pair]])
-            rare = np.flatnonzero(~known)
-            rare_ends = np.searchsorted(rare, np.r_[0, ends]).astype(np.int32)
-            add = lambda values: pa.array(np.bincount(owner, values, len(texts)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    b.column("doc_id"),
-                    pa.array(sizes.astype(np.int64)),
-                    pa.array(np.bincount(owner, known, len(texts)).astype(np.int64)),
-                    add(base),
-                    add(mixed),
-                    pa.ListArray.from_arrays(pa.array(rare_ends), pa.array([words[i] for i in rare.tolist()], pa.binary())),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    partial = stored(id_and_text(docs).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "lm-partial")
-    # Rare words: each makes up less than 1 in 200,000 tokens, so no join key is hot.
-    used = partial.select("row", F.explode("rare").alias("word"))
-    gain = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total)))
-    rest = (
-        used.join(model.counts, "word", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("more_known"), F.sum(gain).alias("more"))
+        follows = np.minimum(1.0, pair_n / np.maximum(before, 1))
+        mixture = np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * overall, overall)
+        starts = np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": rows["doc_id"],
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10(overall), starts),
+            "score": np.add.reduceat(np.log10(mixture), starts),
+        })
+
+    questions = texts.groupBy("part").applyInArrow(asked, "part int, group int, shard int, words binary, pairs binary")
+    shards = model.shards.select(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "words", "word_n", "n_bits", "bits"
+    )
+    answers = (
+        shards.groupBy("shard", "group").cogroup(questions.groupBy("shard", "group"))
+        .applyInArrow(answered, "part int, shard int, word_n binary, pair_n binary")
+    )
+    # Both uses of the texts have one plan up to here, so they are dealt into parts once.
+    scores = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        scored, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
-    more = F.coalesce("more", F.lit(0.0))
-    return partial.join(rest, "row", "left").select(
+    return scores.select(
         "doc_id",
         in_fold(F.col("doc_id"), FOLDS).alias("held_out"),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        "base_score",
+        "score",
     )

@@ -194,8 +194,8 @@ def test_without_labels_nothing_is_rejected(spark, make_docs):
 
 
 def test_word_scores_equal_a_plain_count(make_docs, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 60)  # most words are rare ones
-    monkeypatch.setattr(lm_scoring, "MAX_PAIR_WORDS", 50)
+    monkeypatch.setattr(lm_scoring, "PART_CHARS", 20_000)  # many shards and parts
+    monkeypatch.setattr(lm_scoring, "COUNTED_AT_ONCE", 3_000)
     rows = near_copies(2, 150) + ODD_ROWS
     tokens = [[*WORD.findall(lower(t)), None] for _, t in rows]
     held = [i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows]
@@ -220,6 +220,15 @@ def test_pairs_make_usual_word_order_likelier(make_docs):
     assert usual.score > shuffled.score + 1 and abs(usual.base_score - shuffled.base_score) < 1e-9
 
 
+def test_pairs_of_rare_words_count_in_a_large_corpus(make_docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PART_CHARS", 300_000)
+    filler = [(i, "the cat sat on the mat " * 500) for i in range(100)]
+    model = lm_scoring.train(make_docs([*filler, *((None, "quince marmalade") for _ in range(4))]))
+    assert model.n_shards > 2 and model.n_tokens > 200_000
+    usual, turned = lm_scoring.score_texts(make_docs([(1, "quince marmalade"), (2, "marmalade quince")]), model).orderBy("doc_id").collect()
+    assert usual.score > turned.score + 3 and abs(usual.base_score - turned.base_score) < 1e-9
+
+
 def test_filter_gives_counts_back_within_a_level():
     import numpy as np
 
