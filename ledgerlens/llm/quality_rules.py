@@ -22,6 +22,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD_LINE = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[^#*$%&|<>]+"
 WINDOW = 5
+# Words among which different ones are counted: the share of different words falls with length, so all texts are measured alike.
+BLOCK = 200
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 KEEP_FROM = 0.5
@@ -34,12 +36,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """Counts per text from which rules and limits are read; a null text has no words.
 
     Repeated passages are five-word windows that occur twice or more in one text.
+    Different words are counted in each block of 200 words and added up.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.array_remove(F.split(text, SPACE), "").alias("words")
     )
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD_LINE))
+    in_block = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(BLOCK)),
+        lambda i: F.size(F.array_distinct(F.slice("words", i, BLOCK))),
+    )
     counted = words.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -47,7 +54,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", SYMBOL, "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"[^A-Z]+", "")).cast("long").alias("n_capitals"),
         lines.alias("lines"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
+        F.aggregate(in_block, F.lit(0), lambda a, x: a + x).cast("long").alias("n_distinct"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     window = F.transform(
@@ -92,7 +99,7 @@ def votes() -> dict[str, Column]:
         "word_length": rule((length >= 3) & (length <= 9), (length < 2) | (length > 14)),
         "no_repeated_lines": rule(F.col("n_dup_lines") == 0, 4 * F.col("n_dup_lines") > words / 10),
         "no_repeated_passages": rule(F.col("n_repeat_words") * 50 <= words, F.col("n_repeat_words") * 10 > words),
-        "varied_words": rule((distinct >= 0.4) | (words > 2000), (distinct < 0.2) & (words <= 2000)),
+        "varied_words": rule(distinct >= 0.4, distinct < 0.2),
         "long_enough": rule(words >= 20, words < 5),
     }
 

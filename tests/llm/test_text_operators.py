@@ -275,6 +275,15 @@ def test_votes_separate_good_from_poor_texts(make_docs):
     assert all(kept[i] for i, good, _ in labels if good)
 
 
+def test_few_different_words_are_voted_bad_at_any_length(make_docs):
+    rng = random.Random(5)
+    few, many = [f"word{i}" for i in range(30)], [f"word{i}" for i in range(5000)]
+    sizes = (300, 2000, 2001, 9000)
+    rows = [(n * sign, " ".join(rng.choices(words, k=n))) for n in sizes for sign, words in ((-1, few), (1, many))]
+    measured = quality_rules.text_measures(make_docs(rows)).select("doc_id", quality_rules.votes()["varied_words"].alias("vote"))
+    assert {r.doc_id: r.vote for r in measured.collect()} == {n * sign: sign for n in sizes for sign in (-1, 1)}
+
+
 def test_rules_run_without_python(make_docs):
     plan = quality_rules.text_measures(make_docs([]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
