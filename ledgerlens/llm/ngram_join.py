@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import id_and_text, slices, stored
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.key_counts import (
+    BITS_PER_ENTRY, COUNTED_AT_ONCE, LogFrequencyFilter, in_shards, n_parts, packed, packed_keys, summed, unpacked, unpacked_keys,
+)
 
 # Widest ratio of set sizes in one band of part keys.
 BAND_RATIO = 1.5
@@ -41,9 +44,11 @@ TILE_GRAMS = 2_000_000
 TILE_SETS = 4_000
 # Most times that a set is cut anew; each time leaves too many empty parts with a small probability only.
 SEEDS = 64
-# N-grams found this often among so many documents count as common.  This steers which sets are
-# compared in vain; it does not affect which links are found.
-COMMON_SAMPLE, COMMON_TIMES = 10_000, 3
+# N-grams of this many documents count as common.  This steers which sets are compared in vain; it
+# does not affect which links are found.  At most one in so many n-grams of the corpus is common.
+COMMON_DOCS = 100
+# Bits of an n-gram's hash by which common ones are told.
+COMMON_BITS = 48
 # Family members up to which their ids are broadcast to find their texts (a few dozen MB).
 BROADCAST_MEMBERS = 1_000_000
 ODD = 0x9E3779B97F4A7C15
@@ -255,21 +260,43 @@ def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fract
     return grams.join(tiles, "class").groupBy("tile").applyInPandas(compared, "a long, b long")
 
 
-def common_grams(source: DataFrame, n: int) -> np.ndarray:
-    """N-grams that recur in a bounded sample of documents, drawn by a hash of the text."""
-    total = source.count()
-    share = min(1.0, COMMON_SAMPLE / max(1, total))
-    sample = source.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+def common_keys(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - COMMON_BITS)
 
-    def counted(batches):
+
+def common_grams(source: DataFrame, n: int) -> LogFrequencyFilter:
+    """A filter of the n-grams that many documents share, counted over all documents."""
+    n_shards = n_parts(source)
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(common_keys(np.concatenate(sets)), return_counts=True)
+        places = in_shards(keys, n_shards, COMMON_BITS)
+        columns = [[packed_keys(keys[at]) for at in places], [packed(times[at]) for at in places]]
+        return pa.RecordBatch.from_arrays([pa.array(range(n_shards), pa.int32()), *map(pa.array, columns)], ["shard", "keys", "n"])
+
+    def run(batches):
+        held, size = [], 0
         for b in slices(batches):
-            sets = [gram_set(t, n) for t in b.column("text").to_pylist()]
-            grams, times = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times.astype(np.int64))], ["gram", "n"])
+            for text in b.column("text").to_pylist():
+                held.append(gram_set(text, n))
+                size += len(held[-1])
+            if size > COUNTED_AT_ONCE:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def merged(rows: pa.Table) -> pa.Table:
+        keys, times = summed(
+            [unpacked_keys(x.as_py()) for x in rows["keys"]], [unpacked(x.as_py(), np.int64) for x in rows["n"]]
+        )
+        return pa.table({"key": keys[times >= COMMON_DOCS].view(np.int64)})
 
-    counts = sample.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= COMMON_TIMES).select("gram").toArrow()
-    return np.sort(found["gram"].to_numpy().view(np.uint64))
+    counts = source.select("text").mapInArrow(run, "shard int, keys binary, n binary")
+    found = counts.groupBy("shard").applyInArrow(merged, "key long").toArrow()["key"].to_numpy().view(np.uint64)
+    common = LogFrequencyFilter(max(64, BITS_PER_ENTRY * len(found)))
+    common.add(found, np.ones(len(found), np.int64))
+    return common
 
 
 def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -285,7 +312,7 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     limit = Fraction(str(threshold))
     source = id_and_text(docs)
 
-    common = common_grams(source, n)
+    common = docs.sparkSession.sparkContext.broadcast(common_grams(source, n))
 
     def class_of(grams: np.ndarray) -> int | None:
         return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
@@ -311,7 +338,8 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
                 # Copies have the same keys, so a task gives the keys of a class once.
                 if (name := class_of(grams)) not in seen:
                     seen.add(name)
-                    keys = bands.keys(grams, common).view(np.int64)
+                    shared = grams[common.value.counts(common_keys(grams)) > 0]
+                    keys = bands.keys(grams, shared).view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), name)), pa.array(keys)], ["class", "key"])
 
     sketches = stored(

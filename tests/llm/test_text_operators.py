@@ -11,7 +11,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.llm import lm_scoring, ngram_join, pii, quality_classifier, quality_rules, toxicity
+from ledgerlens.llm import key_counts, lm_scoring, ngram_join, pii, quality_classifier, quality_rules, toxicity
 from tests.llm.conftest import ODD_ROWS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +140,14 @@ def test_linked_sets_always_share_a_part_key():
                     assert np.isin(bands.keys(a, common), bands.keys(b, common)).any(), (size, gone)
 
 
+def test_common_passages_are_found_in_all_documents(spark):
+    passage = "five words in a row"
+    docs = spark.range(200_000).selectExpr("id as doc_id", f"concat('a', id, ' b', id, if(id % 2000 = 7, ' {passage}', ' c d e'), ' f', id) as text")
+    common = ngram_join.common_grams(docs, 5)
+    held = lambda text: common.counts(ngram_join.common_keys(ngram_join.gram_set(text, 5))) > 0
+    assert held(passage).all() and not held("a7 b7 five words in").any()
+
+
 def test_one_document_of_each_group_stays(make_docs):
     rows = near_copies(9, 120)
     components = ngram_join.gram_components(make_docs(rows)).collect()
@@ -194,8 +202,8 @@ def test_without_labels_nothing_is_rejected(spark, make_docs):
 
 
 def test_word_scores_equal_a_plain_count(make_docs, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "PART_CHARS", 20_000)  # many shards and parts
-    monkeypatch.setattr(lm_scoring, "COUNTED_AT_ONCE", 3_000)
+    monkeypatch.setattr(key_counts, "PART_CHARS", 20_000)  # many shards and parts
+    monkeypatch.setattr(key_counts, "COUNTED_AT_ONCE", 3_000)
     rows = near_copies(2, 150) + ODD_ROWS
     tokens = [[*WORD.findall(lower(t)), None] for _, t in rows]
     held = [i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows]
@@ -221,7 +229,7 @@ def test_pairs_make_usual_word_order_likelier(make_docs):
 
 
 def test_pairs_of_rare_words_count_in_a_large_corpus(make_docs, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "PART_CHARS", 300_000)
+    monkeypatch.setattr(key_counts, "PART_CHARS", 300_000)
     filler = [(i, "the cat sat on the mat " * 500) for i in range(100)]
     model = lm_scoring.train(make_docs([*filler, *((None, "quince marmalade") for _ in range(4))]))
     assert model.n_shards > 2 and model.n_tokens > 200_000
