@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from ledgerlens.sources import storage
 
 # Rows handled at once inside a task, so that Python never holds a whole Arrow batch as objects.
 SLICE_ROWS = 256
+# Folders of tables stored in this run, while the tables are in use.
+STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,7 +41,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{storage.shared_dir(spark)}/ledgerlens-steps/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables of this run that ``stored`` wrote, once nothing reads them any more."""
+    for table in tables:
+        path = STORED.pop(table, None)
+        if path:
+            storage.delete_own(table.sparkSession, path)
 
 
 def in_fold(id_column: Column, folds: int, fold: int = 2) -> Column:

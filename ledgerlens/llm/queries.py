@@ -16,6 +16,7 @@ from ledgerlens.llm import (
     pii,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     token_store,
     toxicity,
 )
@@ -95,3 +96,17 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_based_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.judge_quality(table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere too."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = F.col("repeats_removed")
+    removed = F.aggregate(cut["spans"], F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["begin"])
+    return repeated_passages.remove_repeats(docs, min_bytes=200).select(
+        "doc_id",
+        cut["n_bytes"].alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(cut["spans"]).cast("long").alias("n_spans"),
+        cut["kept_sha256"].alias("kept_sha256"),
+    )
