@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     bpe,
     embedding_dedup,
+    embedding_whitening,
     lm_scoring,
     ngram_join,
     packing,
@@ -18,6 +19,7 @@ from ledgerlens.llm import (
     quality_rules,
     repeated_passages,
     token_store,
+    tokenizer_alignment,
     toxicity,
 )
 
@@ -110,3 +112,26 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size(cut["spans"]).cast("long").alias("n_spans"),
         cut["kept_sha256"].alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, one row each."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    whitened, model = embedding_whitening.whiten(vectors, components=16)
+    shares = [float(v / model.total_variance) for v in model.values] if model else []
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer align on every document, and how usual their links are."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokenizer_alignment.align_documents(docs, tokenizer_file(), pieces).drop("text")
