@@ -3,10 +3,11 @@
 Places where tokens of both tokenizers end cut a text into groups.  Tokens of
 one group are linked, and a pair of ids counts the documents that link it.
 
-1. A first pass finds the distinct pairs.  A minimal perfect hash numbers them.
-2. Every task adds up its documents in one dense vector with a place for each
-   number; the vectors are then added up in a tree of tasks.
-3. A last pass aligns the documents again and looks the counts up.  Each entry
+1. A first pass finds the pairs of each task's documents.  A minimal perfect hash
+   numbers the distinct ones.
+2. Tasks write their pairs' documents into dense vectors with a place for each
+   number, which are added up in a tree of tasks.
+3. A second pass aligns the documents again and looks the counts up.  Each entry
    also keeps its pair, against which a look-up is verified.
 
 Neither tokenizer joins a word to a space after it, so texts are cut there, and
@@ -16,13 +17,12 @@ a word met before is looked up with its tokens, groups and pairs.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.taskcontext import TaskContext
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ledgerlens.llm.batches import SLICE_ROWS, discard, stored
 from ledgerlens.llm.perfect_hash import PerfectHash
@@ -43,9 +43,11 @@ PAIRS_AT_ONCE = 1 << 22
 SPAN = 1 << 16
 # Characters of texts aligned together, and of words kept in a Python worker.
 BATCH_CHARS = 1 << 21
-CACHE_CHARS = 6_000_000
+CACHE_CHARS = 8_000_000
 # A group with more links than this is linked by distinct ids.
 WIDE_GROUP = 1 << 12
+# How byte-level BPE cuts texts into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_RUN = re.compile(r"\s(?:\s|\Z)")
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -62,6 +64,24 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_tokens(path: str) -> list[bytes]:
+    """Bytes of each id of a byte-level BPE file, empty for ids that texts never get.
+
+    Merges must be numbered in their order, so that ids serve as ranks.
+    """
+    with open(path, encoding="utf-8") as f:
+        file = json.load(f)
+    before, vocabulary = file["pre_tokenizer"], file["model"]["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
+    made = [vocabulary[a + b] for a, b in merges]
+    if before["type"] != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"] or file["normalizer"] or made != sorted(made):
+        raise ValueError("not a plain byte-level BPE file with merges in order of their ids")
+    symbols, tokens = byte_symbols(), [b""] * (max(vocabulary.values()) + 1)
+    for token in [*symbols, *(a + b for a, b in merges)]:
+        tokens[vocabulary[token]] = bytes(symbols[c] for c in token)
+    return tokens
+
+
 class Side:
     """Bytes of each token id, and the ids as text before a comma and before the end of their part of a group."""
 
@@ -78,14 +98,10 @@ class Aligner:
     """
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        self.tokenizer = Tokenizer.from_file(byte_level_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
-        symbols = byte_symbols()
-        vocabulary = {i: t for t, i in self.tokenizer.get_vocab().items()}
-        names = [vocabulary.get(i, "") for i in range(max(vocabulary) + 1)]
-        self.a = Side([bytes(symbols[c] for c in n) if all(c in symbols for c in n) else n.encode() for n in names], "|")
+        tokens = byte_level_tokens(byte_level_file)
+        # The special tokens of the file are ordinary text here, so they need no rank.
+        self.tokenizer = Encoding("words", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks={t: i for i, t in enumerate(tokens) if t}, special_tokens={})
+        self.a = Side(tokens, "|")
         self.pieces = SentencePieceProcessor(model_file=piece_file)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any(re.search("[^▁]▁|.\n|\n.", n) for n in names):
@@ -99,7 +115,9 @@ class Aligner:
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.chars = 0
-        self.names: list[str | None] = []
+        self.names: list[str] = []
+        # Words with bytes that a tokenizer changes.
+        self.broken: set[int] = set()
         self.measures = np.zeros((0, 4), np.int64)
         self.spans = np.zeros(1, np.int64)
         self.pairs = np.zeros(0, np.int64)
@@ -125,14 +143,15 @@ class Aligner:
         """Append the tokens, groups and pairs of words that each start with white space."""
         text = "".join(words)
         data = text.encode()
-        ids_a = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+        ids_a = np.array(self.tokenizer.encode_ordinary(text), np.int64)
         ids_b = np.array(self.pieces.encode("\n" + text)[len(self.lead) :], np.int64)
         if any(b"".join(map(s.tokens.__getitem__, ids)) != data for s, ids in ((self.a, ids_a.tolist()), (self.b, ids_b.tolist()))):
             if len(words) > 1:
                 self.align(words[: len(words) // 2])
                 self.align(words[len(words) // 2 :])
             else:  # some byte has no token
-                self.append([None], np.zeros((1, 4), np.int64), np.zeros(1, np.int64), self.pairs[:0], self.times[:0])
+                self.broken.add(len(self.names))
+                self.append([""], np.zeros((1, 4), np.int64), np.zeros(1, np.int64), self.pairs[:0], self.times[:0])
             return
         ends_a, ends_b = np.cumsum(self.a.lengths[ids_a]), np.cumsum(self.b.lengths[ids_b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -176,16 +195,21 @@ class Aligner:
     def documents(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of all texts by number, and each text's number of words; 0 if it is empty or has bytes without a token."""
         split = [self.words(t) if t else [] for t in texts]
-        missing = {w for words in split for w in words if w not in self.numbers}
-        if missing:
+        found = [list(map(self.numbers.get, words)) for words in split]
+        gaps = [(words, f) for words, f in zip(split, found, strict=True) if None in f]
+        if gaps:
             if self.chars > CACHE_CHARS:
                 self.forget()
-                missing = {w for words in split for w in words}
-            self.learn(list(missing))
-        found = [list(map(self.numbers.__getitem__, words)) for words in split]
-        whole = [None not in map(self.names.__getitem__, f) for f in found]
-        found = [f if w else [] for f, w in zip(found, whole, strict=True)]
-        return np.array([n for f in found for n in f], np.int64), np.array([len(f) for f in found], np.int64)
+                self.learn(list(set(chain.from_iterable(split))))
+                return self.documents(texts)
+            gaps = [(words, f, [i for i, n in enumerate(f) if n is None]) for words, f in gaps]
+            self.learn(list({words[i] for words, _, gap in gaps for i in gap}))
+            for words, f, gap in gaps:
+                for i in gap:
+                    f[i] = self.numbers[words[i]]
+        if self.broken:
+            found = [f if self.broken.isdisjoint(f) else [] for f in found]
+        return np.fromiter(chain.from_iterable(found), np.int64), np.array([len(f) for f in found], np.int64)
 
     def pairs_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``pairs`` of all pairs of ``words``, and how many each word has."""
@@ -244,42 +268,46 @@ class Numbered:
         return self.of
 
 
-def distinct_pairs(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
-    """Every linked pair of ids once, as ``a * (size of vocabulary B) + b``, with its ``a``."""
+def linked_pairs(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
+    """Linked pairs of ids with the ``documents`` of a task that link them; a pair may come from several tasks.
+
+    ``pair`` is ``a * (size of vocabulary B) + b``.
+    """
+
+    def merged(parts):
+        pairs, documents = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.argsort(pairs)
+        first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        return (pairs[order][first], np.add.reduceat(documents[order], first)) if len(pairs) else (pairs, documents)
 
     def run(batches):
         align = aligner(*files)
-        used, known = np.zeros(0, bool), align.numbers
+        parts, size = [(np.zeros(0, np.int64),) * 2], 0
         for _, part in text_batches(batches):
-            words, _ = align.documents(part)
-            if known is not align.numbers:
-                used, known = used[:0], align.numbers
-            used = np.concatenate([used, np.zeros(len(align.names) - len(used), bool)])
-            fresh = np.unique(words[~used[words]])
-            used[fresh] = True
-            pairs = np.unique(align.pairs[align.pairs_of(fresh)[0]])
-            yield pa.RecordBatch.from_arrays([pa.array(pairs // len(align.b.tokens)), pa.array(pairs)], ["a", "pair"])
+            words, sizes = align.documents(part)
+            at, per_word = align.pairs_of(words)
+            text_of = np.repeat(np.repeat(np.arange(len(part)), sizes), per_word)
+            once = np.unique(text_of << 48 | align.pairs[at]) & ((1 << 48) - 1)
+            parts.append(np.unique(once, return_counts=True))
+            size += len(parts[-1][0])
+            if size > PAIRS_AT_ONCE:
+                parts, size = [merged(parts)], 0
+        pairs, documents = merged(parts)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (pairs // len(align.b.tokens), pairs, documents))), ["a", "pair", "documents"])
 
-    return texts.select("text").mapInArrow(run, "a long, pair long").distinct()
+    return texts.select("text").mapInArrow(run, "a long, pair long, documents long")
 
 
-def count_pairs(texts: DataFrame, files: tuple[str, str], pairs: np.ndarray, rounds: int, turn: int) -> PairCounts:
-    """Count the documents of each pair of a round, in dense vectors added up by a tree of tasks."""
+def count_pairs(linked: DataFrame, pairs: np.ndarray) -> PairCounts:
+    """Count the documents of each of ``pairs``, in dense vectors added up by a tree of tasks."""
     number = PerfectHash(pairs)
-    shared = texts.sparkSession.sparkContext.broadcast(number)
+    shared = linked.sparkSession.sparkContext.broadcast(number)
     n = len(pairs)
 
     def partial(batches):
-        align = aligner(*files)
-        numbered = Numbered(align, shared.value, rounds, turn)
         counts = np.zeros(n, np.int64)
-        for _, part in text_batches(batches):
-            words, sizes = align.documents(part)
-            at, pairs_per_word = align.pairs_of(words)
-            text_of = np.repeat(np.repeat(np.arange(len(part)), sizes), pairs_per_word)
-            numbers = numbered.all()[at]
-            once = np.unique((text_of * n + numbers)[numbers >= 0])
-            np.add.at(counts, once % n, 1)
+        for b in batches:
+            np.add.at(counts, shared.value(np.asarray(b.column("pair"))), np.asarray(b.column("documents")))
         yield spans(TaskContext.get().partitionId(), enumerate(counts[i : i + SPAN] for i in range(0, n, SPAN)))
 
     def add(batches):
@@ -295,7 +323,7 @@ def count_pairs(texts: DataFrame, files: tuple[str, str], pairs: np.ndarray, rou
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["part", "span", "counts"])
 
     schema = "part long, span long, counts binary"
-    tree = texts.select("text").mapInArrow(partial, schema)
+    tree = linked.select("pair", "documents").mapInArrow(partial, schema)
     # First the vectors of some tasks each, then those sums.
     tree = tree.repartition("span", F.floor(F.sqrt("part"))).mapInArrow(add, schema).repartition("span").mapInArrow(add, schema)
     counts = np.zeros(n, np.int64)
@@ -325,8 +353,8 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, text
     text = F.coalesce(F.col(text_col), F.lit(""))
     ids = [F.col(c) for c in docs.columns if c == "doc_id"]
     rows = docs.select(doc.alias("doc"), text.alias("text"), F.xxhash64(text, *ids).alias("row_a"), F.xxhash64(F.lit(1), text, *ids).alias("row_b"))
-    pairs = stored(distinct_pairs(rows, files), "token-pairs")
-    rounds = max(1, -(-pairs.count() // PAIRS_AT_ONCE))
+    pairs = stored(linked_pairs(rows, files), "token-pairs")
+    rounds = max(1, -(-pairs.select("pair").distinct().count() // PAIRS_AT_ONCE))
     first = _look_up(rows, files, pairs, rounds, 0)
     if rounds > 1:
         # Each round knows the counts of its own pairs, so these add up; equal rows agree in every round.
@@ -343,9 +371,10 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, text
 
 def _look_up(rows: DataFrame, files: tuple[str, str], pairs: DataFrame, rounds: int, turn: int) -> DataFrame:
     """Measures of each row, where only pairs of this round count for ``n_best`` and ``count_sum``."""
-    of_turn = pairs.where(F.col("a") % rounds == turn).toArrow()
+    linked = pairs.where(F.col("a") % rounds == turn)
+    of_turn = linked.select("a", "pair").distinct().toArrow()
     keys, of_a = (np.asarray(of_turn.column(c), np.int64) for c in ("pair", "a"))
-    found = count_pairs(rows, files, keys, rounds, turn)
+    found = count_pairs(linked, keys)
     numbers = found.number(keys)
     highest = np.zeros(int(of_a.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, of_a, found.counts[numbers])
