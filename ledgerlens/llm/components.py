@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import stored
+from ledgerlens.llm.batches import discard, stored
 
 MAX_ROUNDS = 60
 
@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
             .union(least.select("u", "m"))
             .distinct()
         )
-        current = stored(small, label)
+        before, current = current, stored(small, label)
+        discard(before)
         was, state = state, current.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == was:
             break

@@ -11,7 +11,10 @@ the Jaccard similarity of their sets reaches a threshold.  No link is lost:
    empty parts is cut again under another seed, and so is every set it could
    match.)  The first cut leaves out n-grams of common passages, which would
    make strangers candidates.  Connected candidates form a family.
-3. Families are compared in tiles of bounded size.  A large family is split
+3. Chains of candidates make some families far larger than any group of linked sets.
+   A family that does not fit into one tile is first cut into the sets that hashed
+   bitmap signatures, a small part of the sets' size, do not tell apart.
+4. Families are compared in tiles of bounded size.  A large family is split
    into bands of set size, since linked sets have similar sizes, and a large
    band into blocks.  Inside a tile, hashed bitmap signatures bound
    the overlap from above; what passes is decided by intersecting the sorted
@@ -179,17 +182,24 @@ def bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
     return out
 
 
-def tile_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
-    """Links between positions in ``sets`` that connect all that are connected.
+def signature_bits(size: int) -> int:
+    return min(1 << max(6, size.bit_length() + 1), 1 << 14)
+
+
+def folded(signature: np.ndarray, words: int) -> np.ndarray:
+    """A signature with fewer bits: bit i of it stands for all bits that leave the rest i."""
+    return np.bitwise_xor.reduce(signature.reshape(-1, words), axis=0)
+
+
+def grown_links(sizes: np.ndarray, signatures: np.ndarray, threshold: Fraction, confirm) -> list[tuple[int, int]]:
+    """Links between positions that connect all that are connected.
 
     Grows one component at a time: each member is compared with the sets that
-    no component has reached yet.
+    no component has reached yet.  Signatures bound the overlap from above;
+    ``confirm(i, others, needed)`` decides about what passes.
     """
-    sizes = np.array([len(s) for s in sets])
     num, den = threshold.numerator, threshold.denominator
-    bits = 1 << max(6, int(sizes.max()).bit_length() + 1)
-    signatures = bitmaps(sets, min(bits, 1 << 14))
-    waiting = np.arange(len(sets))
+    waiting = np.arange(len(sizes))
     links: list[tuple[int, int]] = []
     while len(waiting):
         frontier, waiting = [int(waiting[0])], waiting[1:]
@@ -199,11 +209,9 @@ def tile_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, i
             # similarity >= num/den  <=>  overlap * (num + den) >= num * (size + size)
             needed = -(-num * total // (num + den))
             unequal = np.bitwise_count(signatures[waiting] ^ signatures[i]).sum(axis=1, dtype=np.int64)
-            possible = ((total - unequal) // 2 >= needed) & (np.minimum(sizes[i], sizes[waiting]) >= needed)
-            close = np.zeros(len(waiting), bool)
-            for k in np.flatnonzero(possible).tolist():
-                a, b = sorted((sets[i], sets[waiting[k]]), key=len)
-                close[k] = np.count_nonzero(contained(a, b)) >= needed[k]
+            close = ((total - unequal) // 2 >= needed) & (np.minimum(sizes[i], sizes[waiting]) >= needed)
+            passed = np.flatnonzero(close)
+            close[passed] = confirm(i, waiting[passed], needed[passed])
             reached = waiting[close].tolist()
             links += [(i, j) for j in reached]
             frontier += reached
@@ -211,10 +219,25 @@ def tile_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, i
     return links
 
 
-def family_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``class`` and ``tile`` for members (class, family, size); every pair that may link shares a tile."""
+def tile_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
+    """Links between positions in ``sets`` that connect all that are connected."""
+    sizes = np.array([len(s) for s in sets])
+
+    def confirm(i, others, needed):
+        pairs = [sorted((sets[i], sets[k]), key=len) for k in others.tolist()]
+        return np.array([np.count_nonzero(contained(a, b)) for a, b in pairs], np.int64) >= needed
+
+    return grown_links(sizes, bitmaps(sets, signature_bits(int(sizes.max()))), threshold, confirm)
+
+
+def family_tiles(members: DataFrame, threshold: Fraction, by_grams: bool = True) -> DataFrame:
+    """``class`` and ``tile`` for members (class, family, size); every pair that may link shares a tile.
+
+    A tile is bounded by its number of sets and, with ``by_grams``, by their n-grams.
+    """
+    grams_at_once = TILE_GRAMS if by_grams else 1 << 62
     total = members.groupBy("family").agg(F.sum("size").alias("grams"), F.count("*").alias("sets"))
-    large = (F.col("grams") > TILE_GRAMS) | (F.col("sets") > TILE_SETS)
+    large = F.lit(not by_grams) | (F.col("grams") > TILE_GRAMS) | (F.col("sets") > TILE_SETS)
     # Sizes of linked sets lie in the same band or in neighbouring ones.
     band = F.floor(F.log("size") / -math.log(threshold)).cast("int")
     banded = members.join(total, "family").select(
@@ -222,7 +245,7 @@ def family_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     weight = banded.groupBy("family", "band").agg(
         F.greatest(
-            F.lit(1), F.ceil(2 * F.sum("size") / TILE_GRAMS) * (F.sum("size") > TILE_GRAMS).cast("int"),
+            F.lit(1), F.ceil(2 * F.sum("size") / grams_at_once) * (F.sum("size") > grams_at_once).cast("int"),
             F.ceil(2 * F.count("*") / TILE_SETS) * (F.count("*") > TILE_SETS).cast("int"),
         ).alias("blocks")
     )
@@ -234,6 +257,44 @@ def family_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def member_texts(source: DataFrame, members: DataFrame) -> DataFrame:
+    """``class`` and ``text`` of one document of each member's class."""
+    ids = members.select("class", F.col("doc_id").alias("member_id"), "text_key")
+    if members.count() <= BROADCAST_MEMBERS:
+        ids = F.broadcast(ids)
+    texts = source.join(ids, (F.xxhash64("text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("member_id")))
+    return texts.select("class", "text")
+
+
+def without_strangers(source: DataFrame, members: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """``members`` with families that are too large for one tile cut apart where signatures rule links out."""
+    total = members.groupBy("family").agg(F.sum("size").alias("grams"), F.count("*").alias("sets"))
+    large = stored(total.where((F.col("grams") > TILE_GRAMS) | (F.col("sets") > TILE_SETS)).select("family"), "ngram-large-families")
+    if large.isEmpty():
+        return members
+    crowd = stored(members.join(large, "family"), "ngram-crowd")
+
+    def signed(batches):
+        for b in slices(batches):
+            sets = [gram_set(t, n) for t in b.column("text").to_pylist()]
+            signatures = [bitmaps([s], signature_bits(len(s))).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([b.column("class"), pa.array(map(len, sets), pa.int64()), pa.array(signatures, pa.binary())], ["class", "size", "signature"])
+
+    def compared(pdf: pd.DataFrame) -> pd.DataFrame:
+        signatures = [np.frombuffer(x, np.uint64) for x in pdf["signature"]]
+        words = min(map(len, signatures))
+        links = grown_links(pdf["size"].to_numpy(), np.array([folded(x, words) for x in signatures]), threshold, lambda i, others, needed: True)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        names = pdf["class"].to_numpy()
+        return pd.DataFrame({"a": names[a], "b": names[b]})
+
+    signatures = member_texts(source, crowd).mapInArrow(signed, "class long, size long, signature binary")
+    possible = signatures.join(family_tiles(crowd, threshold, by_grams=False), "class").groupBy("tile").applyInPandas(compared, "a long, b long")
+    families = connected_components(possible, "ngram-possible").select(F.col("node").alias("class"), F.col("component").alias("family"))
+    others = members.join(large, "family", "left_anti")
+    return stored(others.unionByName(crowd.drop("family").join(families, "class")), "ngram-close-members")
+
+
 def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Links (a, b) between classes that connect all linked members of each family.
 
@@ -251,13 +312,8 @@ def family_links(source: DataFrame, members: DataFrame, n: int, threshold: Fract
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pd.DataFrame({"a": names[a], "b": names[b]})
 
-    ids = members.select("class", F.col("doc_id").alias("member_id"), "text_key")
-    if members.count() <= BROADCAST_MEMBERS:
-        ids = F.broadcast(ids)
-    texts = source.join(ids, (F.xxhash64("text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("member_id")))
-    grams = texts.select("class", "text").mapInArrow(with_grams, "class long, grams binary")
-    tiles = family_tiles(members, threshold)
-    return grams.join(tiles, "class").groupBy("tile").applyInPandas(compared, "a long, b long")
+    grams = member_texts(source, members).mapInArrow(with_grams, "class long, grams binary")
+    return grams.join(family_tiles(members, threshold), "class").groupBy("tile").applyInPandas(compared, "a long, b long")
 
 
 def common_keys(grams: np.ndarray) -> np.ndarray:
@@ -370,7 +426,8 @@ def gram_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
         ),
         "ngram-members",
     )
-    linked = connected_components(family_links(source, members, n, limit), "ngram-components")
+    close = without_strangers(source, members, n, limit)
+    linked = connected_components(family_links(source, close, n, limit), "ngram-components")
 
     # Only classes in a component need a name other than their own.
     named = linked.join(classes, F.col("class") == F.col("node")).select("class", "component", "first_id")
