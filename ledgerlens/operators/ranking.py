@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_money
 from ledgerlens.functions.numeric import MONEY_TYPE
+from ledgerlens.sources import storage
 
 SAMPLE_PER_BUCKET = 32
 SAMPLE_SEED = 7
@@ -242,3 +243,41 @@ def with_rank_and_running_sum(
         }
     )
     return out.drop("__bucket"), count, running
+
+
+def with_tiles_in_groups(df: DataFrame, group: str, tiles: dict[str, list[SortKey]], k: int) -> DataFrame:
+    """Adds equal-count tiles 1..``k`` within each group, one column per named order.
+
+    A window per group would put each group into one task.  Here one sort over
+    (group, order) is spread over range partitions; a row's position in its group
+    is its place in the partition, plus the rows of earlier partitions, less those
+    of earlier groups.  Orders must be total and groups not NULL.  There may be
+    many groups, but their sizes are broadcast.  Each sorted table is
+    checkpointed, since places must not change between its uses.
+    """
+    storage.shared_dir(df.sparkSession)
+    before = Window.orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
+    for name, keys in tiles.items():
+        order = [F.asc(group), *_order(keys)]
+        placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        placed = placed.withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+        # The upper bits of the place are the partition, the lower 33 the row in it.
+        placed = placed.withColumn("__part", F.shiftright("__place", 33))
+
+        def counted(column: str, size: str, earlier: str, placed: DataFrame = placed) -> DataFrame:
+            sizes = placed.groupBy(F.col(column).alias("__of")).agg(F.count(F.lit(1)).alias(size))
+            return F.broadcast(
+                sizes.select(F.col("__of").alias(column), size, F.coalesce(F.sum(size).over(before), F.lit(0)).alias(earlier))
+            )
+
+        placed = placed.join(counted("__part", "__rows", "__rows_before"), "__part").join(counted(group, "__n", "__n_before"), group)
+        position = F.expr("__place - shiftleft(__part, 33) + __rows_before - __n_before")
+        placed = placed.withColumn("__position", position)
+        # The first n mod k tiles hold one row more than the others.
+        tile = F.expr(
+            f"""if(__position < (__n % {k}) * (__n div {k} + 1),
+                   __position div (__n div {k} + 1),
+                   __n % {k} + (__position - (__n % {k}) * (__n div {k} + 1)) div greatest(__n div {k}, 1)) + 1"""
+        )
+        df = placed.withColumn(name, tile.cast("long")).select(*df.columns, name)
+    return df

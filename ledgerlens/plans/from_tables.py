@@ -17,6 +17,7 @@ from ledgerlens.operators import (
     cohorts,
     customers,
     feed,
+    migration,
     profile,
     profiles,
     rfm,
@@ -179,6 +180,11 @@ def risk_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics(spark, tables_dir).risk_by_segment
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of customers between RFM segments, month by month over the whole log."""
+    return migration.segment_migration(analytics(spark, tables_dir).invoice_months)
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics(spark, tables_dir).kpi_summary
 

@@ -330,6 +330,44 @@ RFM_SEGMENTS_SQL = _with(*_SEGMENT_CHAIN) + "\nSELECT * FROM segments"
 RFM_SEGMENT_SUMMARY_SQL = (
     _with(*_SEGMENT_CHAIN, SEGMENT_SUMMARY) + "\nSELECT * FROM segment_summary ORDER BY revenue DESC, segment"
 )
+# Scores every month's customers anew from all lines up to its end.
+SEGMENT_MIGRATION_SQL = (
+    _with(
+        *_CLEAN_CHAIN,
+        (
+            "months",
+            """SELECT CAST(UNNEST(generate_series(date_trunc('month', MIN(invoice_date)), date_trunc('month', MAX(invoice_date)),
+       INTERVAL 1 MONTH)) AS DATE) AS month FROM clean""",
+        ),
+        (
+            "states",
+            f"""SELECT month, customer_id, MAX(invoice_date) AS last_order_date, COUNT(DISTINCT invoice) AS n_orders,
+       {_double(f"SUM({_exact('revenue')})")} AS total_revenue
+FROM months JOIN clean ON invoice_date < month + INTERVAL 1 MONTH GROUP BY month, customer_id""",
+        ),
+        (
+            "aged",
+            """SELECT *, date_diff('day', CAST(last_order_date AS DATE),
+       CAST(MAX(last_order_date) OVER (PARTITION BY month) AS DATE)) AS days_since_last_order FROM states""",
+        ),
+        (
+            "scores_t",
+            """SELECT month, customer_id, NTILE(5) OVER (PARTITION BY month ORDER BY days_since_last_order DESC, customer_id) AS r_score,
+       NTILE(5) OVER (PARTITION BY month ORDER BY n_orders, customer_id) AS f_score,
+       NTILE(5) OVER (PARTITION BY month ORDER BY total_revenue, customer_id) AS m_score FROM aged""",
+        ),
+        SEGMENTS,
+        (
+            "moves",
+            """SELECT month, COALESCE(LAG(segment) OVER (PARTITION BY customer_id ORDER BY month), 'New') AS from_segment,
+       segment AS to_segment FROM segments""",
+        ),
+    )
+    + """
+SELECT month, from_segment, to_segment, COUNT(*) AS n_customers,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY month, from_segment) AS share_of_from
+FROM moves GROUP BY month, from_segment, to_segment"""
+)
 LOWEST_RFM_SQL = _with(*_BASE_CHAIN, SCORES, SCORES_T) + "\nSELECT * FROM scores_t ORDER BY rfm_total, customer_id LIMIT 3"
 TOP_SEGMENT_SQL = (
     _with(*_SEGMENT_CHAIN, SEGMENT_SUMMARY)

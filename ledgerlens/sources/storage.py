@@ -9,6 +9,7 @@ without one is refused.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import time
 import uuid
@@ -44,6 +45,52 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def create_if_absent(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small text file in place in one step, unless there is one; True if this call did.
+
+    Needs a file system on which a rename never replaces a file, as on HDFS, or a local one.
+    """
+    fs, p = _hadoop_fs(spark, path)
+    fs.mkdirs(p.getParent())
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    _, d = _hadoop_fs(spark, draft)
+    out = fs.create(d, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.getScheme() == "file":
+        try:
+            os.link(d.toUri().getPath(), p.toUri().getPath())
+            created = True
+        except FileExistsError:
+            created = False
+        fs.delete(d, False)
+        return created
+    created = not fs.exists(p) and bool(fs.rename(d, p))
+    if not created:
+        fs.delete(d, False)
+    return created
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in a folder; none if there is no folder."""
+    if not exists(spark, path):
+        return []
+    fs, p = _hadoop_fs(spark, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the current run (staging only)."""
     fs, p = _hadoop_fs(spark, path)

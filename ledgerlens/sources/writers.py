@@ -1,8 +1,8 @@
 """Sinks: write-once tables, versioned report files and CSV exports.
 
-Write-once tables are staged in a sibling folder and renamed into place
-only after Spark has committed them, so a stop mid-write never leaves a
-half-written table that a rerun would mistake for a finished one.
+Write-once tables are staged in a sibling folder and moved into place by the
+one run whose record is there first, so runs at once or a stop mid-write
+never leave a doubled or half-written table.
 
 The targeting list has one fixed location: each run puts its list there and
 moves the earlier one aside.  Dashboard exports and reports go to a new
@@ -19,23 +19,39 @@ from ledgerlens.sources import storage
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+OWNER = "_owner"
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``path`` unless a table is already there.  Returns True if written."""
-    spark = df.sparkSession
-    if storage.is_complete(spark, path):
-        return False
-    if storage.exists(spark, path):
-        if storage.has_data(spark, path):
-            raise RuntimeError(f"{path} holds an unfinished table; move it away and run again")
-        df.write.format(fmt).mode("append").save(path)
-        return True
-    staging = f"{path.rstrip('/')}.staging-{storage.run_id()}"
-    df.write.format(fmt).mode("errorifexists").save(staging)
-    if not storage.rename(spark, staging, path):
-        # Another run finished first; keep its table and drop our own staging copy.
+    """Write ``df`` to ``path`` unless a table is already there.  Returns True if written.
+
+    The table is written beside ``path`` first.  A small record in ``path``,
+    which only one run can create, names the copy that becomes the table, and
+    its files are then moved in, the ``_SUCCESS`` marker last.  So of several runs at
+    once, one table stays, and a run that stopped half-way is finished by the
+    next one.  A table that came from elsewhere is left as it is.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    owner = f"{path}/{OWNER}"
+    if not storage.exists(spark, owner):
+        if storage.exists(spark, path) and storage.has_data(spark, path):
+            return False
+        staging = f"{path}.staging-{storage.run_id()}"
+        df.write.format(fmt).mode("errorifexists").save(staging)
+        if storage.create_if_absent(spark, owner, staging.rsplit("/", 1)[1]):
+            _move_in(spark, staging, path)
+            return True
         storage.delete_own(spark, staging)
-        return False
-    return True
+    if not storage.is_complete(spark, path):
+        _move_in(spark, f"{path.rsplit('/', 1)[0]}/{storage.read_text(spark, owner)}", path)
+    return False
+
+
+def _move_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Move a finished table's files to ``path``; another run may be doing the same."""
+    for name in sorted(storage.list_names(spark, staging), key=lambda n: n == "_SUCCESS"):
+        if not storage.rename(spark, f"{staging}/{name}", f"{path}/{name}") and not storage.exists(spark, f"{path}/{name}"):
+            raise RuntimeError(f"could not move {staging}/{name} to {path}")
 
 
 def write_raw(raw: DataFrame, path: str) -> bool:

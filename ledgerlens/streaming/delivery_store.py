@@ -1,45 +1,32 @@
 """Deliveries applied to a stored invoice log, and a customer table kept current.
 
-Layout under ``root``:
-
-    history/               the invoice log before any delivery (written once)
-    deliveries/epoch=N/    the text rows of micro-batch N, as delivered
-
-(each epoch folder holds one ``attempt=<id>`` folder per write of that
-micro-batch; readers take one finished attempt per epoch)
-    invoices/epoch=N/      per (invoice, customer) summaries of clean lines: first and
-                           last time, lines, exact revenue, and the delivery number
-                           (``batch_no``; 0 for history, epoch -1); a touched invoice
-                           left with no clean line gets a row with a NULL customer
-    customers/epoch=N/     new rows of the customers micro-batch N touched; a customer
-                           left with no clean line gets a tombstone
-
-An invoice's current version is the one with the highest delivery number,
-so a delivery that arrives late never overrides a newer one, and the
-current log (:func:`current_log`) equals
-:func:`ledgerlens.operators.feed.merge_deliveries` over everything stored.
-
-A micro-batch reads its own rows, earlier rows of the same deliveries and the
-invoice summaries (one row per invoice and customer, far fewer than lines): the
-new versions of its invoices come from the deliveries themselves, and only customers whose invoices
-it touched are recomputed.  A replayed micro-batch reads the summaries of
-earlier epochs and writes its epoch again, as a new attempt with the same
-content; readers take one attempt per epoch, so nothing is counted twice.
+Three tables live in one store (:mod:`ledgerlens.sources.keyed_store`) and always
+move on together:
+
+* ``lines``: the invoice log by invoice.  A line's version is its delivery number
+  (``batch_no``, 0 for history), so the latest delivery of an invoice counts,
+  even if it comes in before an earlier one;
+* ``invoices``: per invoice and customer, the totals of the lines that pass cleaning;
+* ``customers``: the customer table.
+
+A delivery reads its own rows, the earlier lines of its invoices, and the invoice
+totals (far fewer rows than lines) of the customers it touches.  The store notes
+which micro-batches and which deliveries it holds, so a replayed micro-batch or
+a delivery that is sent again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import day_diff, exact_money
 from ledgerlens.functions.numeric import MONEY_TYPE
 from ledgerlens.operators import cleaning, customers, feed
-from ledgerlens.schema import FEED_TEXT_SCHEMA, RAW_SCHEMA
-from ledgerlens.sources import writers
-from ledgerlens.sources.readers import read_parquet_log
+from ledgerlens.schema import FEED_TEXT_SCHEMA, RAW_NAMES
+from ledgerlens.sources import keyed_store
+from ledgerlens.sources.keyed_store import Files, State
 from ledgerlens.streaming.feed_stream import delivery_stream
 
 CUSTOMER_COLUMNS = (
@@ -51,14 +38,6 @@ CUSTOMER_COLUMNS = (
     "total_revenue",
     "tenure_days",
 )
-_TYPES = {
-    "first_order_date": "timestamp_ntz",
-    "last_order_date": "timestamp_ntz",
-    "n_orders": "long",
-    "n_line_items": "long",
-    "total_revenue": "double",
-    "tenure_days": "long",
-}
 
 
 def clean_lines(log: DataFrame) -> DataFrame:
@@ -70,52 +49,18 @@ def customer_rows(clean: DataFrame) -> DataFrame:
     return customers.with_recency(customers.customer_totals(clean)).select(*CUSTOMER_COLUMNS)
 
 
-def _deliveries(spark: SparkSession, root: str, through_epoch: int | None = None) -> DataFrame:
-    rows = writers.read_attempts(spark, f"{root}/deliveries")
-    if rows is None:
-        return spark.createDataFrame([], FEED_TEXT_SCHEMA)
-    if through_epoch is not None:
-        rows = rows.where(F.col("epoch") <= through_epoch)
-    return rows.select(*FEED_TEXT_SCHEMA.names)
-
-
-def current_log(spark: SparkSession, root: str) -> DataFrame:
-    """The stored log with every stored delivery applied, latest delivery of an invoice winning."""
-    return feed.merge_deliveries(read_parquet_log(spark, f"{root}/history"), _deliveries(spark, root))
-
-
-def invoice_summaries(clean: DataFrame) -> DataFrame:
-    """Per (invoice, customer): first and last time, lines, exact revenue and delivery number."""
-    return clean.groupBy("invoice", "customer_id").agg(
+def invoice_totals(lines: DataFrame, step: int) -> DataFrame:
+    """Per (invoice, customer) of cleaned ``lines``: first and last time, lines and exact revenue."""
+    return clean_lines(lines.select(*RAW_NAMES)).groupBy("invoice", "customer_id").agg(
         F.min("invoice_date").alias("first_ts"),
         F.max("invoice_date").alias("last_ts"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(exact_money(F.col("revenue"))).cast(MONEY_TYPE).alias("revenue"),
-        F.max("batch_no").cast("long").alias("batch_no"),
-    )
+    ).withColumn("version", F.lit(step).cast("long"))
 
 
-def _current_summaries(spark: SparkSession, root: str, through_epoch: int) -> DataFrame:
-    """Each invoice's rows of its highest (delivery, epoch) up to ``through_epoch``."""
-    rows = writers.read_attempts(spark, f"{root}/invoices").where(F.col("epoch") <= through_epoch)
-    newest = Window.partitionBy("invoice").orderBy(F.desc("batch_no"), F.desc("epoch"))
-    return (
-        rows.withColumn("__v", F.dense_rank().over(newest))
-        .where(F.col("__v") == 1)
-        .drop("__v")
-    )
-
-
-def _customers_from_summaries(summaries: DataFrame) -> DataFrame:
-    live = summaries.where(F.col("customer_id").isNotNull())
-    totals = live.groupBy("customer_id").agg(
-        F.min("first_ts").alias("first_order_date"),
-        F.max("last_ts").alias("last_order_date"),
-        F.count_distinct("invoice").alias("n_orders"),
-        F.sum("n_lines").alias("n_line_items"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
-    )
-    return totals.select(
+def _customers(invoices: DataFrame, step: int) -> DataFrame:
+    return customers.totals_from_invoice_months(invoices).select(
         "customer_id",
         "first_order_date",
         "last_order_date",
@@ -123,66 +68,81 @@ def _customers_from_summaries(summaries: DataFrame) -> DataFrame:
         F.col("n_line_items").cast("long"),
         "total_revenue",
         day_diff(F.col("last_order_date"), F.col("first_order_date")).alias("tenure_days"),
+        F.lit(step).cast("long").alias("version"),
     )
 
 
 def init_store(spark: SparkSession, root: str, history: DataFrame) -> None:
-    """Store the history, its invoice summaries and its customer table, once."""
-    writers.write_once(history, f"{root}/history")
-    stored = read_parquet_log(spark, f"{root}/history").withColumn("batch_no", F.lit(0).cast("long"))
-    clean = cleaning.transactions_clean(cleaning.flag_transactions(stored), lead=("batch_no",))
-    writers.write_once(invoice_summaries(clean), f"{root}/invoices/epoch=-1/attempt=0")
-    summaries = spark.read.parquet(f"{root}/invoices/epoch=-1/attempt=0")
-    writers.write_once(
-        _customers_from_summaries(summaries).withColumn("removed", F.lit(False)),
-        f"{root}/customers/epoch=-1/attempt=0",
-    )
+    """Store the history, its invoice totals and its customer table, unless the store exists."""
+    if keyed_store.load(spark, root):
+        return
+
+    def stored(rows: DataFrame, table: str) -> str:
+        return keyed_store.write(rows.withColumn("live", F.lit(True)), root, table)
+
+    lines = stored(history.select(*RAW_NAMES, F.lit(0).cast("long").alias("version")), "lines")
+    invoices = stored(invoice_totals(spark.read.parquet(f"{root}/{lines}"), 0), "invoices")
+    table = stored(_customers(spark.read.parquet(f"{root}/{invoices}"), 0), "customers")
+    tables = {"lines": Files("invoice", lines), "invoices": Files("invoice", invoices), "customers": Files("customer_id", table)}
+    keyed_store.commit(spark, root, State(0, tables, {"epoch": -1, "deliveries": []}))
+
+
+def _not_yet_applied(text: DataFrame, known: list[str]) -> tuple[DataFrame, list[str]]:
+    """Rows of deliveries, or of parts of them, that are not in ``known``, and names for these."""
+    rows = F.sum(F.xxhash64(*text.columns).cast("decimal(20,0)")).alias("rows")
+    parts = text.groupBy("batch_no").agg(F.count("*").alias("n"), rows).collect()
+    names = {r["batch_no"]: f"{r['batch_no']}:{r['n']}:{r['rows']}" for r in parts}
+    new = {number: name for number, name in names.items() if name not in known}
+    return text.where(F.col("batch_no").isin(list(new))), list(new.values())
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: int) -> None:
-    """Store one micro-batch of delivered text rows and upsert the customers it touches."""
-    batch = delivery.select(*FEED_TEXT_SCHEMA.names).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = None
-    try:
-        writers.write_attempt(batch, f"{root}/deliveries/epoch={epoch}")
-        # Other files of the same deliveries may have come in earlier micro-batches.
-        whole = (
-            _deliveries(spark, root, epoch)
-            .join(batch.select("batch_no").distinct(), "batch_no", "left_semi")
-            .join(batch.select("invoice").distinct(), "invoice", "left_semi")
-        )
-        latest = feed.latest_deliveries(whole)
-        # Cached, so that the cleaning rules read parsed values and not the parsing expressions.
-        lines = feed.merge_deliveries(spark.createDataFrame([], RAW_SCHEMA), whole).persist(StorageLevel.MEMORY_AND_DISK)
-        new = invoice_summaries(cleaning.transactions_clean(cleaning.flag_transactions(lines), lead=("batch_no",)))
-        gone = latest.join(new.select("invoice"), "invoice", "left_anti").select(
-            "invoice",
-            F.lit(None).cast("long").alias("customer_id"),
-            F.lit(None).cast("timestamp_ntz").alias("first_ts"),
-            F.lit(None).cast("timestamp_ntz").alias("last_ts"),
-            F.lit(0).cast("long").alias("n_lines"),
-            F.lit(None).cast(MONEY_TYPE).alias("revenue"),
-            F.col("__latest").cast("long").alias("batch_no"),
-        )
-        previous = _current_summaries(spark, root, epoch - 1).join(latest.select("invoice"), "invoice", "left_semi")
-        writers.write_attempt(new.unionByName(gone), f"{root}/invoices/epoch={epoch}")
-        affected = (
-            previous.select("customer_id")
-            .unionByName(new.select("customer_id"))
-            .where(F.col("customer_id").isNotNull())
-            .distinct()
-        )
-        current = _current_summaries(spark, root, epoch).join(affected, "customer_id", "left_semi")
-        rows = _customers_from_summaries(current)
-        tombstones = affected.join(rows.select("customer_id"), "customer_id", "left_anti").select(
-            "customer_id", *[F.lit(None).cast(t).alias(c) for c, t in _TYPES.items()]
-        )
-        out = rows.withColumn("removed", F.lit(False)).unionByName(tombstones.withColumn("removed", F.lit(True)))
-        writers.write_attempt(out, f"{root}/customers/epoch={epoch}")
-    finally:
-        batch.unpersist()
-        if lines is not None:
-            lines.unpersist()
+    """Update the log by the invoices of one micro-batch of delivered text, and the customers it touches.
+
+    Parts of one delivery may come in several micro-batches; they add up.
+    """
+    state = keyed_store.load(spark, root)
+    if epoch <= state.notes["epoch"]:
+        return
+    step = state.number + 1
+    text, names = _not_yet_applied(delivery.select(*FEED_TEXT_SCHEMA.names), state.notes["deliveries"])
+    if names:
+        tables = state.tables
+
+        def change(table: str, rows: DataFrame, keys: DataFrame) -> None:
+            rows = keyed_store.with_marks(rows, keys, tables[table].key)
+            tables[table].changes.append(keyed_store.write(rows, root, table))
+
+        def current(table: str, keys: DataFrame) -> DataFrame:
+            return keyed_store.read(spark, root, tables[table], keys)
+
+        def keys_of_change(table: str) -> DataFrame:
+            return spark.read.parquet(f"{root}/{tables[table].changes[-1]}").select(tables[table].key).distinct()
+
+        latest = feed.latest_deliveries(text).withColumnRenamed("__latest", "version")
+        typed = feed.feed_typed_read(text).withColumnRenamed("batch_no", "version").join(latest, ["invoice", "version"])
+        change("lines", typed.select(*RAW_NAMES, "version"), latest)
+        invoices = keys_of_change("lines")
+        before = current("invoices", invoices).select("customer_id")
+        change("invoices", invoice_totals(current("lines", invoices), step), invoices.withColumn("version", F.lit(step).cast("long")))
+        touched = before.unionByName(current("invoices", invoices).select("customer_id")).distinct()
+        touched = spark.read.parquet(f"{root}/{keyed_store.write(touched, root, 'touched')}")
+        everything = keyed_store.read(spark, root, tables["invoices"]).join(touched, "customer_id", "left_semi")
+        change("customers", _customers(everything, step), touched.withColumn("version", F.lit(step).cast("long")))
+        state = keyed_store.compacted(spark, root, state)
+    notes = {"epoch": epoch, "deliveries": state.notes["deliveries"] + names}
+    keyed_store.commit(spark, root, State(step, state.tables, notes))
+
+
+def current_log(spark: SparkSession, root: str) -> DataFrame:
+    """The stored log with every delivery applied, latest delivery of an invoice winning."""
+    lines = keyed_store.read(spark, root, keyed_store.load(spark, root).tables["lines"])
+    return lines.select(F.col("version").alias("batch_no"), *RAW_NAMES)
+
+
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table with every delivery applied."""
+    return keyed_store.read(spark, root, keyed_store.load(spark, root).tables["customers"]).select(*CUSTOMER_COLUMNS)
 
 
 def start_delivery_upsert(
@@ -203,14 +163,3 @@ def start_delivery_upsert(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def current_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customer table: each customer's newest row, removed customers left out."""
-    rows = writers.read_attempts(spark, f"{root}/customers")
-    newest = Window.partitionBy("customer_id").orderBy(F.desc("epoch"))
-    return (
-        rows.withColumn("__rank", F.row_number().over(newest))
-        .where((F.col("__rank") == 1) & ~F.col("removed"))
-        .select(*CUSTOMER_COLUMNS)
-    )
