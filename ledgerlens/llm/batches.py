@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -18,6 +19,26 @@ SLICE_ROWS = 256
 STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+# What this Python worker remembers from earlier tasks, by name; one operator's at a time.
+REMEMBERED: dict[tuple, object] = {}
+
+
+def remembered(name: tuple, make: Callable[[], object]) -> object:
+    """A cache that stays in the Python worker between tasks, until another one is asked for."""
+    if name not in REMEMBERED:
+        forget_caches()
+        REMEMBERED[name] = make()
+    return REMEMBERED[name]
+
+
+def forget_caches() -> None:
+    """Free what other operators left in this Python worker, before work that needs the memory."""
+    if REMEMBERED:
+        REMEMBERED.clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns that text operators read, under fixed names; a null text is empty."""
     return docs.select(

@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import id_and_text, slices, stored
+from ledgerlens.llm.batches import forget_caches, id_and_text, slices, stored
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.key_counts import (
     BITS_PER_ENTRY, COUNTED_AT_ONCE, LogFrequencyFilter, in_shards, n_parts, packed, packed_keys, summed, unpacked, unpacked_keys,
@@ -331,6 +331,7 @@ def common_grams(source: DataFrame, n: int) -> LogFrequencyFilter:
         return pa.RecordBatch.from_arrays([pa.array(range(n_shards), pa.int32()), *map(pa.array, columns)], ["shard", "keys", "n"])
 
     def run(batches):
+        forget_caches()
         held, size = [], 0
         for b in slices(batches):
             for text in b.column("text").to_pylist():
@@ -343,6 +344,7 @@ def common_grams(source: DataFrame, n: int) -> LogFrequencyFilter:
             yield counted(held)
 
     def merged(rows: pa.Table) -> pa.Table:
+        forget_caches()
         keys, times = summed(
             [unpacked_keys(x.as_py()) for x in rows["keys"]], [unpacked(x.as_py(), np.int64) for x in rows["n"]]
         )

@@ -21,7 +21,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -34,7 +34,7 @@ from pyspark.taskcontext import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from ledgerlens.llm.batches import SLICE_ROWS, discard, stored
+from ledgerlens.llm.batches import SLICE_ROWS, discard, remembered, stored
 from ledgerlens.llm.perfect_hash import PerfectHash
 
 # Distinct pairs numbered, counted and broadcast together (12 bytes each); more take several rounds.
@@ -217,9 +217,9 @@ class Aligner:
         return np.arange(sizes.sum()) + np.repeat(self.spans[words] - (np.cumsum(sizes) - sizes), sizes), sizes
 
 
-@lru_cache(maxsize=1)
-def aligner(byte_level_file: str, piece_file: str) -> Aligner:
-    return Aligner(byte_level_file, piece_file)
+def aligner(*files: str) -> Aligner:
+    """One aligner per Python worker and pair of files."""
+    return remembered(("aligner", *files), lambda: Aligner(*files))
 
 
 def sums_by_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import compress
 from operator import not_
 
@@ -23,6 +22,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.batches import remembered
+
 # Chunks in one generation of a Python worker's cache.  A full generation is kept until the next
 # one is full, and chunks still in use move on, so the cache holds at most twice as many (250 MB).
 CACHE_CHUNKS = 600_000
@@ -105,7 +106,6 @@ class LibraryEncoder:
         return self.cache.encode(texts) if self.cache else self.whole(texts)
 
 
-@lru_cache(maxsize=2)
 def library_encoder(path: str) -> LibraryEncoder:
     """One encoder per Python worker and file."""
-    return LibraryEncoder(path)
+    return remembered(("encoder", path), lambda: LibraryEncoder(path))

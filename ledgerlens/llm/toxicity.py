@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import pu_learning
-from ledgerlens.llm.batches import slices, stored
+from ledgerlens.llm.batches import forget_caches, slices, stored
 from ledgerlens.llm.training_sample import draw, rows_by_score, score_texts
 
 THRESHOLD = 0.3
@@ -29,7 +29,7 @@ MIN_LIFT = 3.0
 BEGINNINGS = (4, 5)
 MARKS = ".,;:!?\"'()[]{}<>*#$%&|_-…«»“”‘’¡¿"
 # Words whose features a Python worker remembers.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 
 
 class ToxicityModel(NamedTuple):
@@ -112,6 +112,7 @@ def scorer_of(model: ToxicityModel):
     """A function that makes the scoring function of a task."""
 
     def make_scorer():
+        forget_caches()
         hits = WordHits(model.weights)
 
         def scorer(texts: list[str]) -> list[float]:
