@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 PART_CHARS = 8_000_000
 # Keys that a task adds up before it passes them on.
 COUNTED_AT_ONCE = 2_000_000
-LEVEL_BASE = 2.0
+# Counts up to the first number have a level each; further levels lie apart by the second as a factor.
+EXACT_LEVELS, LEVEL_RATIO = 4, 1.25
 BITS_PER_ENTRY = 12
 PROBES = 6
 
@@ -43,15 +44,29 @@ def in_shards(keys: np.ndarray, n_shards: int, bits: int) -> list[slice]:
 
 
 class LogFrequencyFilter:
-    """Approximate counts of 64-bit keys; never below the level stored, rarely above."""
+    """Approximate counts of 64-bit keys; never below the level stored, rarely above.
+
+    A count between two levels takes the upper one with the probability that
+    keeps its mean, so sums over many keys stay close to the true sums.
+    """
 
     def __init__(self, n_bits: int, bits: np.ndarray | None = None):
         self.n_bits = n_bits
         self.bits = np.zeros(n_bits // 8 + 1, np.uint8) if bits is None else bits
 
+    @staticmethod
+    def value(level: np.ndarray) -> np.ndarray:
+        """The count that a level stands for."""
+        return np.minimum(level, EXACT_LEVELS) * LEVEL_RATIO ** np.maximum(level - EXACT_LEVELS, 0)
+
     @staticmethod
     def levels(counts: np.ndarray) -> np.ndarray:
-        return 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE)).astype(np.int64)
+        above = np.floor(np.log(np.maximum(counts / EXACT_LEVELS, 1)) / math.log(LEVEL_RATIO)).astype(np.int64)
+        lower = np.minimum(counts, EXACT_LEVELS).astype(np.int64) + above
+        low, high = LogFrequencyFilter.value(lower), LogFrequencyFilter.value(lower + 1)
+        # The draws depend on nothing but the number of keys, so a repeated task gives the same levels.
+        draws = np.random.default_rng(len(counts)).random(len(counts))
+        return lower + (draws < (counts - low) / (high - low))
 
     def _places(self, keys: np.ndarray, level: int):
         h = (keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -68,7 +83,7 @@ class LogFrequencyFilter:
                 np.bitwise_or.at(self.bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's level; 0 for keys that were not added."""
+        """What each key's level stands for; 0 for keys that were not added."""
         level_of = np.zeros(len(keys), np.int64)
         alive, level = np.arange(len(keys)), 1
         while len(alive):
@@ -78,7 +93,7 @@ class LogFrequencyFilter:
             alive = alive[held]
             level_of[alive] = level
             level += 1
-        return np.where(level_of > 0, LEVEL_BASE ** (level_of - 0.5), 0.0)
+        return self.value(level_of)
 
 
 def n_parts(texts: DataFrame) -> int:

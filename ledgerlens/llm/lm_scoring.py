@@ -7,14 +7,15 @@ number of shards grows with the corpus, so that each of them stays small:
 * Words are counted exactly under a 64-bit hash.
 * Pairs go to a Bloom filter, one for each shard.  A count is kept as a level
   on a logarithmic scale, and the filter holds one entry for each level up to
-  it, so probing for level 1, 2, ... until a miss gives the count back within a
-  factor.
+  it, so probing for level 1, 2, ... until a miss gives the count back: exactly
+  for small counts, within a factor and right on average for others.
 
 To be scored, texts are dealt into parts of bounded size.  A part asks each shard
 once for the counts of its distinct words and pairs.
 
 The probability of a word mixes its frequency after the previous word with
-its overall frequency.  Overall frequencies are smoothed by adding one.
+its overall frequency.  Overall frequencies are smoothed by adding one.  Each of
+the two adds up to one over all next words, the first within the filter's error.
 """
 
 from __future__ import annotations

@@ -13,8 +13,9 @@ text, also on very long runs of digits or letters.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +32,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}")
+# Characters of an account number by country, without spaces.
+IBAN_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27
+GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27
+MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24 SM27 ST25 SV28
+TL23 TN24 TR26 UA29 VA22 VG24 XK20
+"""
+IBAN_REST = {x[:2]: re.compile(rf"(?: ?[A-Z0-9]){{{int(x[2:]) - 4}}}(?![A-Za-z0-9])") for x in IBAN_LENGTHS.split()}
 NATIONAL_PHONE = re.compile(r"[(0-9](?<![0-9A-Za-z+.-].)[0-9]{1,4}\)?(?:[ -][0-9]{2,4}){2,3}+(?![0-9A-Za-z-])")
 
 THRESHOLD = 0.6
@@ -83,6 +92,14 @@ def emails(text: str):
         at = text.find("@", done)
 
 
+def ibans(text: str):
+    """Each country code and check digits with as many characters after them as the country's numbers have."""
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST.get(m[0][:2])
+        if rest and (found := rest.match(text, m.end())):
+            yield m.start(), found.end()
+
+
 def valid_ip(text: str) -> bool:
     return all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in text.split("."))
 
@@ -108,12 +125,15 @@ def find_spans(text: str) -> list[Span]:
     base = (("ip", IP, valid_ip), ("card", CARD, valid_card), ("phone", PHONE, lambda s: 10 <= len(digits(s)) <= 15))
     for kind, pattern, valid in base:
         spans += [Span(m.start(), kind, m.end(), 1.0) for m in pattern.finditer(text) if valid(m[0])]
-    taken = [(s.start, s.end) for s in spans]
-    for kind, pattern in (("iban", IBAN), ("national_phone", NATIONAL_PHONE)):
-        for m in pattern.finditer(text):
-            free = all(m.end() <= a or b <= m.start() for a, b in taken)
-            if free and (score := scored(kind, text, m.start(), m.end())) >= THRESHOLD:
-                spans.append(Span(m.start(), kind, m.end(), score))
+    for kind, finds in (("iban", ibans(text)), ("national_phone", (m.span() for m in NATIONAL_PHONE.finditer(text)))):
+        taken = sorted((s.start, s.end) for s in spans)
+        starts = [a for a, _ in taken]
+        # How far the spans up to each one reach, so that one lookup tells whether a find touches any of them.
+        reach = [0, *accumulate((b for _, b in taken), max)]
+        for start, end in finds:
+            free = reach[bisect_left(starts, end)] <= start
+            if free and (score := scored(kind, text, start, end)) >= THRESHOLD:
+                spans.append(Span(start, kind, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -154,12 +174,3 @@ def redact_column(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield b.set_column(at, b.schema.field(at), pa.array(texts, b.schema.field(at).type))
 
     return docs.mapInArrow(run, docs.schema)
-
-
-def span_digest(spans: list[tuple]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for start, kind, end, *_ in spans)
-
-
-def base_sha256(spans: list[tuple]) -> str:
-    """SHA-256 of the pattern-only spans, which do not depend on scores."""
-    return hashlib.sha256(span_digest([s for s in spans if s[1] in BASE_KINDS]).encode()).hexdigest()

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -52,6 +53,7 @@ def test_base_spans_equal_the_plain_patterns():
 def test_checksums_and_context():
     found = lambda text: [(s.kind, text[s.start : s.end]) for s in pii.find_spans(text)]
     assert found("pay GB82 WEST 1234 5698 7654 32 now") == [("iban", "GB82 WEST 1234 5698 7654 32")]
+    assert found("pay GB82 WEST 1234 5698 7654 32 EUR 40") == [("iban", "GB82 WEST 1234 5698 7654 32")]
     assert found("pay GB83 WEST 1234 5698 7654 32 now") == []
     assert found("phone 020 7946 0958") == [("national_phone", "020 7946 0958")]
     assert found("order 020 7946 0958") == [] and found("see 020 7946 0958") == []
@@ -72,6 +74,14 @@ def test_long_runs_take_linear_time(text):
     pii.find_spans(text)
 
 
+def test_texts_full_of_finds_take_linear_time():
+    text = "ann@example.org, phone 020 7946 0958; GB82 WEST 1234 5698 7654 32 EUR\n" * 30_000
+    started = time.monotonic()
+    kinds = Counter(s.kind for s in pii.find_spans(text))
+    assert kinds == {"email": 30_000, "national_phone": 30_000, "iban": 30_000}
+    assert time.monotonic() - started < 60
+
+
 # N-gram join
 
 
@@ -237,6 +247,27 @@ def test_pairs_of_rare_words_count_in_a_large_corpus(make_docs, monkeypatch):
     assert usual.score > turned.score + 3 and abs(usual.base_score - turned.base_score) < 1e-9
 
 
+def test_next_words_add_up_to_one(make_docs):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(40)]
+    corpus = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(40)], k=rng.randint(0, 60))) for _ in range(400)]
+    model = lm_scoring.train(make_docs([(None, t) for t in corpus]))
+    vocabulary, before = [*words, "unseen"], ["w0", "w3", "w20", "w39"]
+    texts = ["", *(f"unseen {w}" for w in vocabulary), *before, *(f"{a} {b}" for a in before for b in vocabulary)]
+    scores = {texts[r.doc_id]: r for r in lm_scoring.score_texts(make_docs(list(enumerate(texts))), model).collect()}
+    end = scores[""].base_score
+    overall = {w: (scores[f"unseen {w}"].base_score - end) for w in vocabulary}
+    unseen = overall["unseen"] / 2
+    overall = {w: x - unseen for w, x in overall.items()}
+    # After an unseen word stand overall frequencies, so what is left of the score is how likely the text ends.
+    opening = math.log10(1 - lm_scoring.PAIR_WEIGHT) + unseen
+    ends = {w: scores[f"unseen {w}"].score - opening - overall[w] for w in vocabulary}
+    for a in before:
+        start = scores[a].score - ends[a]
+        total = 10 ** ends[a] + sum(10 ** (scores[f"{a} {b}"].score - start - ends[b]) for b in vocabulary)
+        assert abs(total - 1) < 0.05, (a, total)
+
+
 def test_filter_gives_counts_back_within_a_level():
     import numpy as np
 
