@@ -126,13 +126,17 @@ def cosine_components(
     A vector that is null, zero, or holds a null or non-finite component
     links with nothing, and so does a row without a label.  Vectors of
     different length never link.  A repeated row is a vector of its own, so
-    it links with its copy.  An empty table gives an empty result.
+    it links with its copy; rows with one id and different vectors are told
+    apart.  A component is named after its smallest id that is not null, and
+    rows without an id are kept only if none of their component has one.  An
+    empty table gives an empty result.
     """
     rows = usable(vectors, id_col, vector_col, label_col)
     # -0.0 and 0.0 are one value to group by.
-    groups = stored(
-        rows.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-groups"
-    )
+    equal = rows.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Numbers instead of ids, which may repeat; they are fixed once the table is stored.
+    numbered = stored(equal.withColumn("node", F.monotonically_increasing_id()), "vector-groups")
+    groups = numbered.select("label", "vector", "node", "copies")
     axes = principal_axes(groups)
     width = math.sqrt(2 - 2 * threshold) + SLACK
 
@@ -194,13 +198,14 @@ def cosine_components(
     links = stored(tiles.groupBy("tile").applyInPandas(compared, "node long, n_links long, next long"), "vector-links")
     components = connected_components(links.select(F.col("node").alias("a"), F.col("next").alias("b")), "vector-components")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("others"))
-    # A component is named after the smallest first copy among its groups.
+    members = numbered.select("node", "first_id").join(components, "node")
+    names_of = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = (
-        groups.join(counts, "node", "left").join(components, "node", "left")
+        numbered.join(counts, "node", "left").join(components, "node", "left").join(names_of, "component", "left")
         .select(
             "label", "vector",
             (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "node").alias("component_id"),
+            F.coalesce("component_id", "first_id").alias("component_id"),
         )
     )
     every = vectors.select(
@@ -210,5 +215,5 @@ def cosine_components(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.col("vec_id") == F.coalesce("component_id", "vec_id")).alias("kept"),
+        F.col("vec_id").eqNullSafe(F.coalesce("component_id", "vec_id")).alias("kept"),
     )

@@ -1,7 +1,9 @@
 """Quality rules as weak supervision, in DataFrame expressions only.
 
 Each rule looks at one property of a text and votes for good, votes for bad,
-or abstains.  How often the rules agree shows how accurate each of them is:
+or abstains.  Limits for bad votes are drawn where hardly any good text lies, so
+a bad vote weighs more than a good one.  How often the rules agree shows how
+accurate each of them is:
 expectation-maximisation estimates the accuracies and the share of good texts
 from the counts of vote patterns, without labels.  A text is kept when its
 posterior probability of being good reaches one half.  Two plain limits, on
@@ -28,8 +30,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 KEEP_FROM = 0.5
 EM_ROUNDS = 200
-# Where accuracies and the share of good texts start, and how many texts that belief is worth.
-START_ACCURACY, START_GOOD, BELIEF = 0.85, 0.8, 10.0
+# A word of letters and digits, with at most one mark of each kind around it.
+PLAIN_WORD = r"""^[\p{Ps}\p{Pi}"'¿¡]?[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}'’.,:/@_-]*+[\p{Pe}\p{Pf}"']?[.,;:!?…]?[\p{Pe}\p{Pf}"']?$"""
+# Belief before any text is seen, and how many texts it is worth: the share of good texts, and how often
+# a rule that votes is right about a good text (1) and about a bad one (-1), which may be good in most respects.
+START_GOOD, BELIEF = 0.8, 10.0
+START_ACCURACY = {1: 0.97, -1: 0.4}
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -54,6 +60,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", SYMBOL, "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"[^A-Z]+", "")).cast("long").alias("n_capitals"),
         lines.alias("lines"),
+        F.size(F.filter("words", lambda w: w.rlike(PLAIN_WORD))).cast("long").alias("n_plain"),
         F.aggregate(in_block, F.lit(0), lambda a, x: a + x).cast("long").alias("n_distinct"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
@@ -94,6 +101,7 @@ def votes() -> dict[str, Column]:
     length = chars / words
     distinct = F.col("n_distinct") / words
     return {
+        "plain_words": rule(10 * F.col("n_plain") >= 9 * words, 10 * F.col("n_plain") < 7 * words),
         "few_symbols": rule(100 * F.col("n_symbols") <= chars, 100 * F.col("n_symbols") > 3 * chars),
         "few_capitals": rule(100 * F.col("n_capitals") <= 8 * chars, 100 * F.col("n_capitals") > 30 * chars),
         "word_length": rule((length >= 3) & (length <= 9), (length < 2) | (length > 14)),
@@ -112,7 +120,7 @@ def fit_votes(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], flo
     """
     n_rules = len(next(iter(patterns), ()))
     good = START_GOOD
-    right = {1: [START_ACCURACY] * n_rules, -1: [START_ACCURACY] * n_rules}
+    right = {truth: [start] * n_rules for truth, start in START_ACCURACY.items()}
     posterior: dict[tuple[int, ...], float] = {}
     for _ in range(EM_ROUNDS):
         for pattern in patterns:
@@ -129,7 +137,7 @@ def fit_votes(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], flo
             for truth in (1, -1):
                 share = {p: (posterior[p] if truth == 1 else 1 - posterior[p]) * n for p, n in patterns.items() if p[r]}
                 agree = sum(s for p, s in share.items() if p[r] == truth)
-                right[truth][r] = (agree + START_ACCURACY * BELIEF) / (sum(share.values()) + BELIEF)
+                right[truth][r] = (agree + START_ACCURACY[truth] * BELIEF) / (sum(share.values()) + BELIEF)
     return posterior
 
 

@@ -30,9 +30,9 @@ def plain(rows, threshold):
             new = links[todo.pop()] - seen
             seen |= new
             todo += new
-        least = min(rows[i][0] for i in seen)
+        least = min((rows[i][0] for i in seen if rows[i][0] is not None), default=None)
         out.append((rows[a][0], len(links[a]), least, least == rows[a][0]))
-    return sorted(out)
+    return sorted(out, key=str)
 
 
 def test_components_equal_all_pairs(spark, monkeypatch):
@@ -49,10 +49,18 @@ def test_components_equal_all_pairs(spark, monkeypatch):
     rows += [(900, None, 1, ""), (901, [0.0] * 24, 1, ""), (902, [1.0, None] * 12, 1, ""), (903, [math.nan] * 24, 1, ""),
              (904, [math.inf] + [1.0] * 23, 1, ""), (905, [], 1, ""), (906, [1.0, 2.0], 1, ""), (907, [2.0, 4.0], 1, ""), (907, [2.0, 4.0], 1, "")]
     got = embedding_dedup.cosine_components(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted(map(tuple, got)) == plain(rows, 0.98)
+    assert sorted(map(tuple, got), key=str) == plain(rows, 0.98)
     assert embedding_dedup.cosine_components(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_with_one_id_or_none_are_told_apart(spark):
+    a, b, c, d = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(1, a), (1, c), (2, b), (3, c), (None, b), (None, d), (None, [0.0, 0.01, 1.0]), (None, [1.0, 1.0, 1.0]), (4, None), (None, None)]
+    rows = [(i, v, 1, "") for i, v in rows]
+    got = embedding_dedup.cosine_components(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=str) == plain(rows, 0.98)
+
+
 def test_connected_components(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(100, 160)]

@@ -312,6 +312,19 @@ def test_votes_separate_good_from_poor_texts(make_docs):
     rows, labels = labelled_corpus(4)
     kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(make_docs(rows)).collect()}
     assert all(kept[i] for i, good, _ in labels if good)
+    poor = [i for i, good, _ in labels if not good]
+    assert len(poor) > 40 and sum(kept[i] for i in poor) < 0.1 * len(poor)
+
+
+def test_a_few_faults_outweigh_good_votes_of_most_rules():
+    rng = random.Random(9)
+    # Made-up votes: good texts err in one rule in a hundred, bad ones show three of eight faults.
+    good = [tuple(-1 if rng.random() < 0.01 else 1 for _ in range(8)) for _ in range(9_000)]
+    bad = [tuple(-1 if r in faults else 1 for r in range(8)) for faults in (rng.sample(range(8), 3) for _ in range(1_000))]
+    posterior = quality_rules.fit_votes(Counter(good + bad))
+    assert sum(posterior[v] >= 0.5 for v in good) > 0.99 * len(good)
+    assert sum(posterior[v] < 0.5 for v in bad) > 0.9 * len(bad)
+    assert quality_rules.fit_votes({}) == {}
 
 
 def test_few_different_words_are_voted_bad_at_any_length(make_docs):
