@@ -6,7 +6,7 @@ starts anywhere else, in the same text or in another.
 1. Meeting places.  Each string has a key: the least hash of its 64-byte
    substrings.  Equal strings have equal keys, and neighbouring strings mostly
    share one, so a text is cut into pieces, each a run of starts with one key.
-   Only keys found twice matter.  Pieces with equal bytes are compared once and
+   Only keys found twice matter, and pieces that may repeat a string of their own.  Pieces with equal bytes are compared once and
    carry their number as a weight.
 2. Common prefixes.  The pieces of a key meet in one block.  There, a
    Burrows-Wheeler transform is expanded breadth first: intervals of suffixes
@@ -43,7 +43,7 @@ BLOCK_BYTES = 400_000
 KEY_PIECES = 4096
 BYTE_HASHES = np.random.default_rng(64).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-PIECE = "key long, content long, first long, n_starts long"
+PIECE = "key long, content long, first long, n_starts long, again boolean"
 
 
 def sliding_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -163,24 +163,36 @@ def _rows(docs: DataFrame, text_col: str) -> DataFrame:
     )
 
 
+def may_repeat(piece: bytes, min_bytes: int, key_bytes: int = KEY_BYTES) -> bool:
+    """False if all strings of ``min_bytes`` in a piece surely differ.
+
+    Two equal strings that start ``p`` bytes apart give everything between them the
+    period ``p``.  A piece is so short that this always takes in the ``key_bytes`` probed here.
+    """
+    return piece.find(piece[min_bytes - key_bytes : min_bytes], min_bytes - key_bytes + 1) >= 0
+
+
 def _all_pieces(rows: DataFrame, min_bytes: int) -> DataFrame:
     def run(batches):
         for b in slices(batches):
-            out: list[list[np.ndarray]] = [[], [], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], [], []]
             for i, text in enumerate(b.column("text").to_pylist()):
                 for at in range(0, len(text) - min_bytes + 1, TEXT_BLOCK):
                     part = text[at : at + TEXT_BLOCK + min_bytes - 1]
                     first, n_starts, keys = cut_pieces(np.frombuffer(part, np.uint8), min_bytes)
                     spans = zip(first.tolist(), (first + n_starts + min_bytes - 1).tolist(), strict=True)
-                    content = np.array([xxhash.xxh3_64_intdigest(part[x:y]) for x, y in spans], np.uint64)
-                    for column, values in zip(out, [np.full(len(first), i), keys.view(np.int64), content.view(np.int64), first + at, n_starts], strict=True):
+                    pieces = [part[x:y] for x, y in spans]
+                    content = np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], np.uint64)
+                    again = np.array([may_repeat(p, min_bytes) for p in pieces], bool)
+                    found = [np.full(len(first), i), keys.view(np.int64), content.view(np.int64), first + at, n_starts, again]
+                    for column, values in zip(out, found, strict=True):
                         column.append(values)
             if out[0]:
                 of, *columns = (np.concatenate(c) for c in out)
                 rows_of = [b.column(name).take(pa.array(of)) for name in ("row_a", "row_b")]
                 yield pa.RecordBatch.from_arrays([*rows_of, *map(pa.array, columns)], names)
 
-    names = ["row_a", "row_b", "key", "content", "first", "n_starts"]
+    names = ["row_a", "row_b", "key", "content", "first", "n_starts", "again"]
     return rows.mapInArrow(run, f"row_a long, row_b long, {PIECE}")
 
 
@@ -279,8 +291,9 @@ def _shifted(by: Column) -> Column:
 def _spans(rows: DataFrame, min_bytes: int) -> DataFrame:
     """``row_a``, ``row_b`` and the runs of repeated starts in each text that has any."""
     pieces = stored(_all_pieces(rows, min_bytes), "pieces")
-    keys = stored(pieces.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated-keys")
-    shared = stored(match(pieces, keys, ["key"]), "shared-pieces")
+    keys = pieces.groupBy("key").agg(F.count("*").alias("uses"), F.max("again").alias("again"))
+    keys = stored(keys.where("uses > 1 or again").drop("again"), "repeated-keys")
+    shared = stored(match(pieces.drop("again"), keys, ["key"]), "shared-pieces")
     discard(pieces, keys)
     copy = F.struct("row_a", "row_b", "first", "n_starts")
     distinct = shared.groupBy("key", "content").agg(F.count("*").alias("weight"), F.min(copy).alias("copy"))

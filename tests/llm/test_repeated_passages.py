@@ -71,6 +71,17 @@ def test_crowded_keys_are_cut_and_long_texts_read_in_blocks(spark, monkeypatch):
     check(spark, made_up_texts(40, seed=3), size=150)
 
 
+def test_short_periodic_passage_that_no_other_text_has(spark):
+    # Made up for the test: each text repeats a string of its own within a few bytes, and shares nothing.
+    rng = random.Random(6)
+    texts = ["-" * 201, "=" * 250]
+    for period in (1, 7, 50, 100, 136, 137, 150):
+        unit = "".join(rng.choices("abcdefghijklmnop", k=period))
+        lead, tail = ("".join(rng.choices("qrstuvwxyz", k=90)) for _ in range(2))
+        texts += [lead + (unit * 300)[: 200 + period + more] + tail for more in (-1, 0, 5)]
+    check(spark, texts)
+
+
 def test_text_longer_than_a_block(spark):
     rng = random.Random(5)
     long = "".join(rng.choices("abcdefgh ", k=repeated_passages.TEXT_BLOCK + 5000))
