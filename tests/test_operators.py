@@ -265,6 +265,22 @@ def test_silhouette_from_few_anchors_is_close(spark):
     assert estimate["silhouette"] == pytest.approx(exact["silhouette"], abs=0.02)
 
 
+def test_exact_silhouette_does_not_copy_customers(spark):
+    points = random_points(spark, 300).withColumn("half", F.col("customer_id") % 2)
+    found = clustering.silhouette(points, ["label", "half"], block=8)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1  # the number of labels; none that sends a customer to several blocks
+    rows = points.toPandas()
+    x = rows[list(clustering.FEATURES)].to_numpy()
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    for r in found.collect():
+        label = rows[["label", "half"][r["labeling"]]].to_numpy()
+        others = {k: distance[:, label == k].mean(axis=1) for k in set(label)}
+        own = np.array([distance[i, label == k].sum() / ((label == k).sum() - 1) for i, k in enumerate(label)])
+        near = np.array([min(m[i] for k, m in others.items() if k != label[i]) for i in range(len(label))])
+        assert r["silhouette"] == pytest.approx(np.mean((near - own) / np.maximum(own, near)), abs=1e-9)
+
+
 def test_squared_silhouette_matches_brute_force(spark):
     points = random_points(spark, 50).withColumn("one", F.lit(1))
     rows = np.array(points.drop("one").collect(), float)
