@@ -27,9 +27,12 @@ MOST_CHANGES = 8
 
 @dataclass
 class Files:
+    """Files of a table; ``newest`` is the highest version in its base, if known."""
+
     key: str
     base: str
     changes: list[str] = field(default_factory=list)
+    newest: int | None = None
 
 
 @dataclass
@@ -70,11 +73,18 @@ def with_marks(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("live", F.lit(True)).unionByName(marks, allowMissingColumns=True)
 
 
-def _newest(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Rows of each key's highest version; of the base, only keys and versions of changed keys are compared."""
-    changed = base.join(changes.select(key).distinct(), key, "left_semi").select(key, "version")
-    highest = changed.unionByName(changes.select(key, "version")).groupBy(key).agg(F.max("version").alias("highest"))
-    kept = base.join(highest, key, "left").where(F.col("highest").isNull() | (F.col("version") == F.col("highest")))
+def _newest(base: DataFrame, changes: DataFrame, key: str, newest: int | None) -> DataFrame:
+    """Rows of each key's highest version.
+
+    The base is joined once, with one row per changed key.  Only if it may hold
+    newer versions than a change are its own keys and versions compared before.
+    """
+    versions = changes.select(key, "version")
+    if newest is None or (versions.agg(F.min("version")).first()[0] or 0) <= newest:
+        changed = base.join(changes.select(key).distinct(), key, "left_semi").select(key, "version")
+        versions = changed.unionByName(versions)
+    highest = versions.groupBy(key).agg(F.max("version").alias("highest"))
+    kept = base.join(highest.hint("shuffle_hash"), key, "left").where(F.col("highest").isNull() | (F.col("version") == F.col("highest")))
     return kept.drop("highest").unionByName(changes.join(highest, key).where("version = highest").drop("highest"))
 
 
@@ -85,7 +95,7 @@ def read(spark: SparkSession, root: str, files: Files, keys: DataFrame | None =
         rows = spark.read.parquet(*[f"{root}/{n}" for n in names])
         return rows if keys is None else rows.join(keys, files.key, "left_semi")
 
-    rows = _newest(part(files.base), part(*files.changes), files.key) if files.changes else part(files.base)
+    rows = _newest(part(files.base), part(*files.changes), files.key, files.newest) if files.changes else part(files.base)
     return rows if marks else rows.where("live").drop("live")
 
 
@@ -94,6 +104,8 @@ def compacted(spark: SparkSession, root: str, state: State) -> State:
     tables = {}
     for name, files in state.tables.items():
         if len(files.changes) >= MOST_CHANGES:
-            files = Files(files.key, write(read(spark, root, files, marks=True), root, name))
+            base = write(read(spark, root, files, marks=True), root, name)
+            newest = spark.read.parquet(f"{root}/{base}").agg(F.max("version")).first()[0]
+            files = Files(files.key, base, newest=newest)
         tables[name] = files
     return State(state.number, tables, state.notes)

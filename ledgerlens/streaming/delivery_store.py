@@ -83,7 +83,8 @@ def init_store(spark: SparkSession, root: str, history: DataFrame) -> None:
     lines = stored(history.select(*RAW_NAMES, F.lit(0).cast("long").alias("version")), "lines")
     invoices = stored(invoice_totals(spark.read.parquet(f"{root}/{lines}"), 0), "invoices")
     table = stored(_customers(spark.read.parquet(f"{root}/{invoices}"), 0), "customers")
-    tables = {"lines": Files("invoice", lines), "invoices": Files("invoice", invoices), "customers": Files("customer_id", table)}
+    files = {"lines": ("invoice", lines), "invoices": ("invoice", invoices), "customers": ("customer_id", table)}
+    tables = {name: Files(key, base, newest=0) for name, (key, base) in files.items()}
     keyed_store.commit(spark, root, State(0, tables, {"epoch": -1, "deliveries": []}))
 
 

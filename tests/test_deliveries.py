@@ -65,6 +65,20 @@ def test_late_and_withdrawn_invoices_with_compaction(spark, tmp_path, monkeypatc
     assert [(r.batch_no, r.invoice, r.price) for r in delivery_store.current_log(spark, root).collect()] == [(3, "1", 5.0)]
 
 
+def changed_table(spark, root, base):
+    """A table of which key 1 has a newer version in a change."""
+    rows = spark.createDataFrame([(1, 1, "new")], "k long, version long, v string")
+    return keyed_store.Files("k", base, [keyed_store.write(keyed_store.with_marks(rows, rows, "k"), root, "t")], newest=0)
+
+
+def test_older_rows_are_not_compared_by_version(spark, tmp_path):
+    root = str(tmp_path / "store")
+    rows = spark.createDataFrame([(1, 0, "old", True), (2, 0, "other", True)], "k long, version long, v string, live boolean")
+    table = keyed_store.read(spark, root, changed_table(spark, root, keyed_store.write(rows, root, "t")))
+    assert "LeftSemi" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.v for r in table.collect()) == ["new", "other"]
+
+
 def test_only_one_writer_can_make_a_step(spark, tmp_path):
     root = str(tmp_path / "store")
     delivery_store.init_store(spark, root, history(spark))
