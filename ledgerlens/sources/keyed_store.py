@@ -99,6 +99,18 @@ def read(spark: SparkSession, root: str, files: Files, keys: DataFrame | None =
     return rows if marks else rows.where("live").drop("live")
 
 
+def read_changed(spark: SparkSession, root: str, files: Files) -> DataFrame:
+    """Current rows of the keys in the last change; the base is left alone if all their versions are newer."""
+    last = spark.read.parquet(f"{root}/{files.changes[-1]}")
+    keys = last.select(files.key).distinct()
+    lowest = last.agg(F.min("version")).first()[0]
+    if files.newest is None or lowest is None or lowest <= files.newest:
+        return read(spark, root, files, keys)
+    rows = spark.read.parquet(*[f"{root}/{n}" for n in files.changes]).join(keys, files.key, "left_semi")
+    highest = rows.groupBy(files.key).agg(F.max("version").alias("highest"))
+    return rows.join(highest, files.key).where("version = highest and live").drop("highest", "live")
+
+
 def compacted(spark: SparkSession, root: str, state: State) -> State:
     """``state`` with tables of many changes merged into new bases."""
     tables = {}

@@ -125,8 +125,8 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, epoch: i
         change("lines", typed.select(*RAW_NAMES, "version"), latest)
         invoices = keys_of_change("lines")
         before = current("invoices", invoices).select("customer_id")
-        change("invoices", invoice_totals(current("lines", invoices), step), invoices.withColumn("version", F.lit(step).cast("long")))
-        touched = before.unionByName(current("invoices", invoices).select("customer_id")).distinct()
+        change("invoices", invoice_totals(keyed_store.read_changed(spark, root, tables["lines"]), step), invoices.withColumn("version", F.lit(step).cast("long")))
+        touched = before.unionByName(keyed_store.read_changed(spark, root, tables["invoices"]).select("customer_id")).distinct()
         touched = spark.read.parquet(f"{root}/{keyed_store.write(touched, root, 'touched')}")
         everything = keyed_store.read(spark, root, tables["invoices"]).join(touched, "customer_id", "left_semi")
         change("customers", _customers(everything, step), touched.withColumn("version", F.lit(step).cast("long")))

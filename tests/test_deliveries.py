@@ -79,6 +79,12 @@ def test_older_rows_are_not_compared_by_version(spark, tmp_path):
     assert sorted(r.v for r in table.collect()) == ["new", "other"]
 
 
+def test_changed_rows_are_read_without_the_base(spark, tmp_path):
+    root = str(tmp_path / "store")
+    changed = keyed_store.read_changed(spark, root, changed_table(spark, root, "t/no-such-folder"))
+    assert [(r.k, r.v) for r in changed.collect()] == [(1, "new")]
+
+
 def test_only_one_writer_can_make_a_step(spark, tmp_path):
     root = str(tmp_path / "store")
     delivery_store.init_store(spark, root, history(spark))
