@@ -18,20 +18,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerlens.llm.batches import id_and_text, slices
-from ledgerlens.llm.tokens import ChunkCache
+from ledgerlens.llm.tokens import ChunkCache, byte_alphabet
 
 # How byte-level BPE cuts a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = np.iinfo(np.int64).max
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary file."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class BpeModel:
     """Merge tables and token bytes of a byte-level BPE tokenizer file."""
 
@@ -55,12 +48,12 @@ class BpeModel:
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
-        self.cache = ChunkCache(self.encode_many)
+        self.cache = ChunkCache(self.encode_many, added=self.added)
 
     def merge_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each non-empty word."""
         out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
-        lengths = np.array([len(w) for w in words])
+        lengths = np.array([len(w) for w in words], np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
         while len(symbols):

@@ -13,14 +13,19 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
-from itertools import compress
-from operator import not_
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, pairwise
+from operator import itemgetter, not_
 
 # Spark runs one task per core, so the library must not start threads of its own.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from ledgerlens.llm.batches import remembered
 
@@ -28,63 +33,112 @@ from ledgerlens.llm.batches import remembered
 # one is full, and chunks still in use move on, so the cache holds at most twice as many (250 MB).
 CACHE_CHUNKS = 600_000
 MARKS = [".", ",", ";", ":", "!", "?"]
-LONG_RUN = re.compile(r"\s\s\s|\s\s\Z")
+# A space and a line break at the start of a token, as byte-level vocabularies write them.
+LEADS = "\u0120\u010a"
+# New chunks that are encoded as one text.
+JOINED_CHUNKS = 2_000
+Encode = Callable[[list[str]], list[bytes]]
 
 
-def starts_inside_run(chunk: str) -> bool:
-    """True when white space may go on after the character that led the chunk."""
-    rest = chunk[1:] if chunk[:1] == "\n" else chunk
-    return not rest or rest[0].isspace()
+def byte_alphabet() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary file."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def ends_in_mark(chunk: str) -> bool:
-    """True for a letter and one mark at the end, which are always cut apart."""
-    return chunk[-1:] in MARKS and chunk[-2:-1].isalpha() and not starts_inside_run(chunk)
+BYTE_CHARACTERS = "".join(c for c, _ in sorted(byte_alphabet().items(), key=itemgetter(1)))
 
 
 class ChunkCache:
-    """Encodes texts to little-endian 32-bit ids; ``encode_many`` does the real encoding."""
+    """Encodes texts to little-endian 32-bit ids; ``encode_many`` does the real encoding.
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
+    ``encode_chunks`` does the same for chunks that start with one space or line break and hold
+    no other; it may join them, because the encoding of such chunks does not depend on what is around.
+    ``added`` are the tokens that are found in a text before it is cut into words.
+    """
+
+    def __init__(self, encode_many: Encode, encode_chunks: Encode | None = None, added: Iterable[str] = ()):
         self.encode_many = encode_many
+        self.encode_chunks = encode_chunks or encode_many
         self.marks = dict(zip(MARKS, encode_many(MARKS), strict=True))
         self.chunks: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
-
-    def learn(self, missing: set[str]) -> None:
+        # A run of white space is cut in another way where no word follows it.
+        no_word = "|".join([r"\s", r"\Z", *map(re.escape, added)])
+        self.starts_inside_run = re.compile(rf"\n?+(?:{no_word})").match
+        self.has_long_run = re.compile(rf"\s\s(?:{no_word})").search
+
+    def recall(self, missing: list[str]) -> list[str]:
+        """Move chunks from the earlier generation of the cache to this one; returns the others."""
+        ids = list(map(self.earlier.get, missing))
+        self.chunks.update(compress(zip(missing, ids, strict=True), ids))
+        return list(compress(missing, map(not_, ids)))
+
+    def learn(self, missing: list[str]) -> None:
         """Add chunks to the cache, from its earlier generation or by encoding them."""
-        known = self.chunks
-        still_used = missing & self.earlier.keys()
-        known.update((c, self.earlier[c]) for c in still_used)
-        missing = missing - still_used
-        marked = list(filter(ends_in_mark, missing))
-        missing.difference_update(marked)
-        missing.update(stem for c in marked if (stem := c[:-1]) not in known)
-        new = list(missing)
-        led = [c if c[:1] == "\n" else " " + c for c in new]
-        known.update(zip(new, self.encode_many(led), strict=True))
-        known.update((c, known[c[:-1]] + self.marks[c[-1]]) for c in marked)
+        known, marks = self.chunks, self.marks
+        missing = self.recall(missing)
+        # A letter and one mark at the end are always cut apart.
+        marked = {c: c[:-1] for c in missing if c[-1] in marks and c[-2:-1].isalpha()}
+        new = self.recall(list({c for c in map(marked.get, missing, missing) if c not in known}))
+        led = [c if c[0] == "\n" else " " + c for c in new]
+        known.update(zip(new, self.encode_chunks(led), strict=True))
+        known.update((c, known[stem] + marks[c[-1]]) for c, stem in marked.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.chunks) > CACHE_CHUNKS:
             self.earlier, self.chunks = self.chunks, {}
         # A chunk led by a space is kept without it; one led by a line break keeps the break.
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        heads = [p.pop(0) for p in split]
-        found = [list(map(self.chunks.get, p)) for p in split]
-        gaps = [list(compress(range(len(f)), map(not_, f))) for f in found]
-        missing = {p[i] for p, gap in zip(split, gaps, strict=True) for i in gap}
-        doubtful = set(filter(starts_inside_run, missing))
-        for i, text in enumerate(texts) if doubtful else ():
-            if not doubtful.isdisjoint(split[i]) and LONG_RUN.search(text):
-                heads[i], found[i], gaps[i] = text, [], []
-        self.learn(missing)
-        for parts, f, gap in zip(split, found, gaps, strict=True):
-            for i in gap:
-                f[i] = self.chunks[parts[i]]
-        for chunk in doubtful:  # looked at again in the next texts
-            del self.chunks[chunk]
-        return [h + b"".join(f) for h, f in zip(self.encode_many(heads), found, strict=True)]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        bounds, parts = split.offsets.to_numpy(), split.values
+        is_head = np.zeros(len(parts), bool)
+        is_head[bounds[:-1]] = True
+        heads = parts.filter(pa.array(is_head)).to_pylist()
+        # Each distinct chunk is looked up once; ``piece`` says which one stands at each place.
+        coded = parts.filter(pa.array(~is_head)).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        piece = np.empty(len(parts), np.int64)
+        piece[~is_head] = coded.indices.to_numpy()
+        piece[is_head] = len(distinct) + np.arange(len(texts))
+
+        found = list(map(self.chunks.get, distinct))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        # Never in the cache, because texts with long runs of white space are encoded whole.
+        doubtful = [i for i in gaps if self.starts_inside_run(distinct[i])]
+        if doubtful:
+            places = np.flatnonzero(np.isin(piece, doubtful))
+            for i in np.unique(np.searchsorted(bounds, places, side="right") - 1).tolist():
+                if self.has_long_run(texts[i]):
+                    heads[i] = texts[i]
+                    piece[bounds[i] + 1 : bounds[i + 1]] = len(distinct) + len(texts)
+            led = [distinct[i] if distinct[i][:1] == "\n" else " " + distinct[i] for i in doubtful]
+            for i, ids in zip(doubtful, self.encode_many(led), strict=True):
+                found[i] = ids
+            gaps = [i for i in gaps if found[i] is None]
+        new = [distinct[i] for i in gaps]
+        self.learn(new)
+        for i, chunk in zip(gaps, new, strict=True):
+            found[i] = self.chunks[chunk]
+        return joined([*found, *self.encode_many(heads), b""], piece, bounds)
+
+
+def joined(pieces: list[bytes], order: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The ids of ``pieces`` in the given order, cut before the places in ``bounds``."""
+    ids = np.frombuffer(b"".join(pieces), "<u4")
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    starts = np.cumsum(sizes) - sizes
+    n = sizes[order]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    flat = ids[np.repeat(starts[order] - ends[:-1], n) + np.arange(ends[-1])]
+    cuts = ends[bounds].tolist()
+    return [flat[a:b].tobytes() for a, b in pairwise(cuts)]
+
+
+def is_plain_word(chunk: str) -> bool:
+    """True for a space and letters only, of alphabets that every Unicode version knows alike."""
+    word = chunk[1:]
+    return word.isalpha() and chunk[0] == " " and (word.isascii() or max(word) < "\u0500")
 
 
 class LibraryEncoder:
@@ -96,16 +150,53 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         pre = repr(self.tokenizer.pre_tokenizer)
         byte_level = pre.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in pre
-        self.cache = ChunkCache(self.whole) if byte_level and self.tokenizer.normalizer is None else None
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cache = None
+        # An added token made of letters could stand inside a word.
+        if byte_level and self.tokenizer.normalizer is None and not any(map(str.isalpha, added)):
+            vocabulary = self.tokenizer.get_vocab()
+            self.leads = np.zeros(1 + max(vocabulary.values()), bool)
+            self.leads[[i for token, i in vocabulary.items() if token[0] in LEADS]] = True
+            # The same model for words that need no cutting, given in the characters of its vocabulary.
+            self.words = Tokenizer.from_file(path)
+            self.words.no_truncation()
+            self.words.no_padding()
+            self.words.pre_tokenizer = Split(LEADS[0], "merged_with_next")
+            self.cache = ChunkCache(self.whole, self.chunks, added)
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+        return library_ids(self.tokenizer, texts)
+
+    def chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks that start with their only space or line break, encoded as texts of many chunks."""
+        plain = list(map(is_plain_word, chunks))
+        words = self.joined_ids(self.words, list(compress(chunks, plain)), in_vocabulary_characters)
+        others = self.joined_ids(self.tokenizer, list(compress(chunks, map(not_, plain))), str)
+        return [next(words if p else others) for p in plain]
+
+    def joined_ids(self, tokenizer: Tokenizer, chunks: list[str], spelled: Callable[[str], str]) -> Iterator[bytes]:
+        for some in (chunks[i : i + JOINED_CHUNKS] for i in range(0, len(chunks), JOINED_CHUNKS)):
+            [data] = library_ids(tokenizer, [spelled("".join(some))])
+            starts = 4 * np.flatnonzero(self.leads[np.frombuffer(data, "<u4")])
+            if len(starts) == len(some):
+                yield from (data[a:b] for a, b in pairwise([*starts.tolist(), len(data)]))
+            else:  # an added token took in the white space before it
+                yield from library_ids(tokenizer, list(map(spelled, some)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.cache.encode(texts) if self.cache else self.whole(texts)
 
 
+def library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("I", e.ids).tobytes() for e in encoded]
+
+
+def in_vocabulary_characters(text: str) -> str:
+    """The text's UTF-8 bytes, each as the printable character that stands for it."""
+    return charmap_decode(text.encode(), "strict", BYTE_CHARACTERS)[0]
+
+
 def library_encoder(path: str) -> LibraryEncoder:
     """One encoder per Python worker and file."""
     return remembered(("encoder", path), lambda: LibraryEncoder(path))

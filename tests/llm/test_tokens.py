@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tests.llm.conftest import ODD_ROWS
 TEXTS = [
     "", " ", "  ", "a  b", "a\nb", "a\n\nb", "a\n\n\nb\n", "x \n y", "\n", "end\n", "end\n\n", " lead", "don't we'll",
     "<|endoftext|>", "a <|endoftext|>b<|endoftext|>", "aaaaaaaaaaaaaaaa", "日本語 テスト", "١٢٣ ½ Ⅷ", "a  b", "\ttab\x1f x", "a \tb.", "a\t \tb", "a. B, c",
+    "\n\n<|endoftext|>", "a\t <|endoftext|> b",
 ]
 
 
@@ -35,6 +37,27 @@ def test_both_encoders_equal_the_library(tokenizer_file, texts):
             assert got == want
 
 
+def test_new_words_are_encoded_together(tokenizer_file):
+    encoder, given = LibraryEncoder(tokenizer_file), []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    for name, value in list(vars(encoder).items()):
+        if isinstance(value, Tokenizer):
+            setattr(encoder, name, Counting(value))
+    # Made-up words, with letters alone and with digits.
+    text = " ".join(f"{a}{b}é{c} {a}{b}{i}" for i, (a, b, c) in enumerate(product("abcdefghijkl", repeat=3)))
+    [ids] = encoder.encode([text])
+    assert len(given) < 10
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def test_decoding_equals_the_library_also_for_broken_bytes(tokenizer_file, texts):
     library, model = Tokenizer.from_file(tokenizer_file), bpe.BpeModel(tokenizer_file)
     rng = random.Random(6)
